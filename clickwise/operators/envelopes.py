@@ -187,22 +187,21 @@ def drop_parse_columns(df: DataFrame) -> DataFrame:
 
 
 def verdict_record(processed_at: Column | None = None) -> Column:
-    """Verdict JSON text: the envelope with ``valid``, ``error_message``,
+    """Verdict JSON text: the envelope with ``valid`` (a JSON boolean), ``error_message``,
     ``error_type`` and ``metadata.processed_at``; processing errors keep the
     raw text in ``raw_data`` instead of the envelope. Schema failures carry
     no processing time."""
     processed_at = F.current_timestamp() if processed_at is None else processed_at
     stamp = F.date_format(processed_at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    status = F.when(F.col("valid"), F.lit("VALID")).otherwise(F.lit("INVALID"))
     envelope = F.to_json(F.struct(
         F.try_variant_get(F.col("_doc"), "$.schema", "variant").alias("schema"),
         F.try_variant_get(F.col("_doc"), "$.payload", "variant").alias("payload"),
-        status.alias("valid"),
+        F.col("valid"),
         F.col("error_message"), F.col("error_type"),
         F.struct(F.when(F.col("valid"), stamp).alias("processed_at")).alias("metadata")),
         {"ignoreNullFields": "false"})
     failed = F.to_json(F.struct(
-        F.lit("INVALID").alias("valid"), F.col("error_message"), F.col("error_type"),
+        F.lit(False).alias("valid"), F.col("error_message"), F.col("error_type"),
         F.col("value").alias("raw_data"), F.struct(stamp.alias("processed_at")).alias("metadata")))
     return F.when(F.col("error_type") == F.lit(PROCESSING_ERROR), failed).otherwise(envelope)
 
