@@ -105,53 +105,86 @@ def parse_envelope(df: DataFrame, value: str = "value") -> DataFrame:
                                       {"mode": "PERMISSIVE"})["payload"]))
 
 
+def _let(bound: Column, body) -> Column:
+    """``body(bound)`` with ``bound`` evaluated once.
+
+    Expressions inside higher-order lambdas are not shared, so a value used
+    several times would be recomputed at each use; passing it through a
+    one-element ``transform`` binds it to a lambda variable instead.
+    """
+    return F.get(F.transform(F.array(bound), body), 0)
+
+
 def _field_failure(field: Column, payload: Column, payload_text: Column) -> Column:
     """First failure of one field as ``S:<message>`` or ``P:<message>``, or null."""
-    field_key = F.try_variant_get(field, "$.field", "string")
-    name_key = F.try_variant_get(field, "$.name", "string")
-    fname = F.coalesce(F.nullif(field_key, F.lit("")), name_key, F.lit("None"))
-    optional = F.coalesce(F.try_variant_get(field, "$.optional", "boolean"), F.lit(False))
-    declared = F.try_variant_get(field, "$.type", "variant")
-    union = F.try_variant_get(declared, "$", "array<string>")
-    is_union = F.coalesce(_variant_type(declared).startswith("ARRAY"), F.lit(False))
-    first_member = F.coalesce(F.get(F.filter(union, lambda t: t != F.lit("null")), 0),
-                              F.get(union, 0))
-    logical = F.coalesce(name_key, F.lit(""))
-    ftype = (F.when(logical.startswith(DEBEZIUM_TIME), logical)
-             .when(is_union, first_member)
-             .otherwise(F.try_variant_get(declared, "$", "string")))
-
-    value = F.element_at(payload, fname)
-    vtype = _variant_type(value)
-    raw = F.element_at(payload_text, fname)
+    keys = F.struct(F.try_variant_get(field, "$.field", "string").alias("fk"),
+                    F.try_variant_get(field, "$.name", "string").alias("nk"),
+                    F.try_variant_get(field, "$.optional", "boolean").alias("opt"),
+                    F.try_variant_get(field, "$.type", "variant").alias("decl"))
+
+    def declared(k: Column) -> Column:
+        return F.struct(
+            F.coalesce(F.nullif(k["fk"], F.lit("")), k["nk"], F.lit("None")).alias("name"),
+            F.coalesce(k["opt"], F.lit(False)).alias("optional"),
+            F.coalesce(k["nk"], F.lit("")).alias("logical"),
+            F.try_variant_get(k["decl"], "$", "string").alias("plain"),
+            F.try_variant_get(k["decl"], "$", "array<string>").alias("union"),
+            F.coalesce(F.schema_of_variant(k["decl"]).startswith("ARRAY"),
+                       F.lit(False)).alias("is_union"))
+
+    def looked_up(d: Column) -> Column:
+        first_member = F.coalesce(F.get(F.filter(d["union"], lambda t: t != F.lit("null")), 0),
+                                  F.get(d["union"], 0))
+        return F.struct(
+            d["name"].alias("name"),
+            (F.when(d["logical"].startswith(DEBEZIUM_TIME), d["logical"])
+             .when(d["is_union"], first_member).otherwise(d["plain"])).alias("ftype"),
+            d["optional"].alias("optional"),
+            F.when(d["is_union"], F.coalesce(F.array_contains(d["union"], F.lit("null")),
+                                             F.lit(False))).otherwise(d["optional"]).alias("null_ok"),
+            F.map_contains_key(payload, d["name"]).alias("present"),
+            F.element_at(payload, d["name"]).alias("value"),
+            F.element_at(payload_text, d["name"]).alias("raw"))
+
+    def typed(v: Column) -> Column:
+        return F.struct(
+            v["name"].alias("name"), v["ftype"].alias("ftype"), v["optional"].alias("optional"),
+            v["null_ok"].alias("null_ok"), v["present"].alias("present"), v["raw"].alias("raw"),
+            F.schema_of_variant(v["value"]).alias("vtype"),
+            F.try_variant_get(v["value"], "$", "double").alias("num"),
+            F.try_variant_get(v["value"], "$", "string").alias("text"))
+
+    return _let(keys, lambda k: _let(declared(k), lambda d: _let(
+        looked_up(d), lambda v: _let(typed(v), _check))))
+
+
+def _check(x: Column) -> Column:
+    """Presence, null, type and value rules of one bound field."""
+    fname, ftype, vtype, text = x["name"], x["ftype"], x["vtype"], x["text"]
     is_bool = vtype == F.lit("BOOLEAN")
     is_number = vtype.rlike(NUMBER_TYPES)
-    is_integer = is_bool | (is_number & raw.rlike(INTEGER_TEXT))
-    as_double = F.try_variant_get(value, "$", "double")
-    text = F.try_variant_get(value, "$", "string")
-    null_ok = F.when(is_union, F.coalesce(F.array_contains(union, F.lit("null")), F.lit(False))
-                     ).otherwise(optional)
-    type_ok = (F.when(ftype.isin("string"), vtype == F.lit("STRING"))
+    is_string = vtype == F.lit("STRING")
+    is_integer = is_bool | (is_number & x["raw"].rlike(INTEGER_TEXT))
+    zoned_ok = (is_string & text.rlike(ZONED_TEXT)
+                & F.try_to_timestamp(F.regexp_replace(F.substring(text, 1, 19), "T", " "),
+                                     F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull())
+    type_ok = (F.when(ftype == F.lit("string"), is_string)
                .when(ftype.isin("int64", "long"), is_integer)
                .when(ftype == F.lit("double"), is_number | is_bool)
                .when(ftype == F.lit("boolean"), is_bool)
-               .when(ftype.isin(*EPOCH_TYPES), is_integer & (as_double >= 0))
-               .when(ftype == F.lit(ZONED),
-                     (vtype == F.lit("STRING")) & text.rlike(ZONED_TEXT)
-                     & F.try_to_timestamp(F.regexp_replace(F.substring(text, 1, 19), "T", " "),
-                                          F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull())
+               .when(ftype.isin(*EPOCH_TYPES), is_integer & (x["num"] >= 0))
+               .when(ftype == F.lit(ZONED), zoned_ok)
                .otherwise(F.lit(True)))
-    present = F.map_contains_key(payload, fname)
     is_null = vtype == F.lit("VOID")
     price_check = (F.when(~(is_number | is_bool), F.lit("P:" + PROCESSING_MESSAGE))
-                   .when(~(as_double > 0), F.lit("S:" + PRICE_REASON)))
-    type_check = F.when(~((vtype == F.lit("STRING")) & text.isin(*EVENT_TYPES)),
-                        F.lit("S:" + EVENT_TYPE_REASON))
+                   .when(~(x["num"] > 0), F.lit("S:" + PRICE_REASON)))
+    type_check = F.when(~(is_string & text.isin(*EVENT_TYPES)), F.lit("S:" + EVENT_TYPE_REASON))
     value_check = (F.when(fname == F.lit("price"), price_check)
                    .when(fname == F.lit("event_type"), type_check))
-    return (F.when(~present & ~optional, F.concat(F.lit("S:Field "), fname, F.lit(" is required")))
-            .when(~present, F.lit(None).cast("string"))
-            .when(is_null & null_ok, F.lit(None).cast("string"))
+    return (F.when(~x["present"] & ~x["optional"],
+                   F.concat(F.lit("S:Field "), fname, F.lit(" is required")))
+            .when(~x["present"], F.lit(None).cast("string"))
+            .when(is_null & x["null_ok"], F.lit(None).cast("string"))
             .when(is_null | ~F.coalesce(type_ok, F.lit(False)),
                   F.concat(F.lit("S:Field "), fname, F.lit(" has invalid type")))
             .otherwise(value_check))
@@ -167,11 +200,16 @@ def with_verdict(df: DataFrame, value: str = "value") -> DataFrame:
     """
     parsed = parse_envelope(df, value)
     fields_ok = F.forall(F.col("_fields"), lambda f: _is_object(f))
-    failures = F.filter(F.transform(F.col("_fields"),
-                                    lambda f: _field_failure(f, F.col("_payload"),
-                                                             F.col("_payload_text"))),
-                        lambda x: x.isNotNull())
-    first = F.get(failures, 0)
+    # The accumulator carries the parsed payload, so it is evaluated once per
+    # message rather than once per field; coalesce stops at the first failure.
+    start = F.struct(F.col("_payload").alias("p"), F.col("_payload_text").alias("t"),
+                     F.lit(None).cast("string").alias("err"))
+    first = F.aggregate(
+        F.col("_fields"), start,
+        lambda acc, f: F.struct(acc["p"].alias("p"), acc["t"].alias("t"),
+                                F.coalesce(acc["err"], _field_failure(f, acc["p"], acc["t"]))
+                                .alias("err")),
+        lambda acc: acc["err"])
     code = (F.when(~F.col("_is_envelope") | ~fields_ok, F.lit("P:" + PROCESSING_MESSAGE))
             .otherwise(first))
     return (parsed.withColumn("_code", code)
@@ -182,6 +220,19 @@ def with_verdict(df: DataFrame, value: str = "value") -> DataFrame:
             .drop("_code"))
 
 
+def rows_where(df: DataFrame, flag: Column, columns: list[Column]) -> DataFrame:
+    """``columns`` of the rows where ``flag`` is true.
+
+    The verdict is a large higher-order expression. A plain ``filter`` on it
+    is pushed below the projection and evaluated by the filter operator,
+    which is several times slower than evaluating it once in a projection.
+    A zero-or-one element ``explode`` keeps the evaluation in a projection
+    and drops the other rows in the same pass.
+    """
+    packed = F.when(flag, F.array(F.struct(*columns))).otherwise(F.array())
+    return df.select(F.explode(packed).alias("_row")).select("_row.*")
+
+
 def drop_parse_columns(df: DataFrame) -> DataFrame:
     return df.drop("_doc", "_fields", "_is_envelope", "_payload", "_payload_text")
 

@@ -13,7 +13,7 @@ from clickwise.schemas import FEATURE_COLUMNS
 from clickwise.session import run_folder, use_utc
 from clickwise.sources import lake
 from clickwise.sources import messages as msgs
-from clickwise.sources.tables import read_if_exists, read_table
+from clickwise.sources.tables import read_if_exists, read_table, write_table
 from clickwise.streaming import features as fstream
 from clickwise.streaming.sinks import read_batches, run_to_end, write_batch
 
@@ -47,8 +47,14 @@ def session_activity_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def valid_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed payload fields of valid raw-topic messages."""
-    return fstream.valid_payload_events(msgs.read_messages(spark, base_dir))
+    """Typed payload fields of valid raw-topic messages.
+
+    Validation is the expensive step and its rows feed both the session
+    count and the rows it is joined back to, so they are stored once per
+    run and read back instead of being validated twice.
+    """
+    rows = fstream.valid_payload_events(msgs.read_messages(spark, base_dir))
+    return write_table(rows, f"{run_folder(spark, 'valid_payloads')}/rows")
 
 
 def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:

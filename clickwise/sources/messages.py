@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.session import use_utc
+from clickwise.sources.tables import spread
 
 RAW_TOPIC = "web.behavior.raw"
 CHANGE_TOPIC = "web.behavior.changes"
@@ -31,7 +32,7 @@ def read_messages(spark: SparkSession, base_dir: str, name: str = "event_message
     use_utc(spark)
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     if not streaming:
-        return spark.read.parquet(path)
+        return spread(spark.read.parquet(path))
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

@@ -8,7 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has
+    cores, so row-heavy parsing is not left to one task.
+
+    A large input already has at least one partition per core and is
+    returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",

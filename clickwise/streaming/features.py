@@ -24,8 +24,8 @@ def valid_payload_events(messages: DataFrame, topics: list[str] | None = None) -
     """Typed event columns of the valid messages of ``topics``."""
     topics = topics or [RAW_TOPIC]
     checked = envelopes.with_verdict(messages.filter(F.col("topic").isin(*topics)))
-    return checked.filter(F.col("valid")).select(
-        *envelopes.payload_fields(F.col("_payload"), F.col("_payload_text")))
+    return envelopes.rows_where(checked, F.col("valid"),
+                                envelopes.payload_fields(F.col("_payload"), F.col("_payload_text")))
 
 
 def history_batch(messages: DataFrame) -> DataFrame:
