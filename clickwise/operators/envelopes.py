@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.functions.arrays import let as _let
 from clickwise.functions.events import EVENT_TYPES
 from clickwise.operators.bronze import EVENT_TYPE_REASON, PRICE_REASON
 from clickwise.schemas import EVENT_COLUMNS
@@ -105,16 +106,6 @@ def parse_envelope(df: DataFrame, value: str = "value") -> DataFrame:
                                       {"mode": "PERMISSIVE"})["payload"]))
 
 
-def _let(bound: Column, body) -> Column:
-    """``body(bound)`` with ``bound`` evaluated once.
-
-    Expressions inside higher-order lambdas are not shared, so a value used
-    several times would be recomputed at each use; passing it through a
-    one-element ``transform`` binds it to a lambda variable instead.
-    """
-    return F.get(F.transform(F.array(bound), body), 0)
-
-
 def _field_failure(field: Column, payload: Column, payload_text: Column) -> Column:
     """First failure of one field as ``S:<message>`` or ``P:<message>``, or null."""
     keys = F.struct(F.try_variant_get(field, "$.field", "string").alias("fk"),
