@@ -41,9 +41,10 @@ def session_activity_count(spark: SparkSession, base_dir: str) -> DataFrame:
     null sessions form one group."""
     rows = features.parse_times(raw_events(spark, base_dir)).select("user_session",
                                                                     "event_timestamp")
-    counts = rows.groupBy("user_session").agg(F.count(F.lit(1)).alias("activity_count"))
-    joined = rows.join(counts, rows["user_session"].eqNullSafe(counts["user_session"]), "left")
-    return joined.select(rows["user_session"], "event_timestamp", "activity_count")
+    counts = (rows.groupBy("user_session").agg(F.count(F.lit(1)).alias("activity_count"))
+              .withColumnRenamed("user_session", "_session"))
+    joined = rows.join(counts, F.col("user_session").eqNullSafe(F.col("_session")), "left")
+    return joined.select("user_session", "event_timestamp", "activity_count")
 
 
 def valid_payloads(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -147,3 +147,16 @@ def test_session_stream_emits_after_watermark(spark, scratch):
     fstream.start_session_activity(stream, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
     out = spark.read.parquet(f"{scratch}/out").collect()
     assert [(r["user_session"], r["events"]) for r in out] == [("s", 2)]
+
+
+def test_session_activity_count_brute_force(spark, sf001):
+    got = fp.session_activity_count(spark, sf001).toPandas()
+    rows = fp.feature_time_parse(spark, sf001)
+    raw = spark.read.parquet(f"{sf001}/shop_events.parquet").select("event_time", "user_session")
+    assert len(got) == rows.count()
+    sessions = features.parse_times(raw).toPandas()
+    counts = sessions["user_session"].value_counts(dropna=False).to_dict()
+    null_count = int(sessions["user_session"].isna().sum())
+    for r in got.itertuples():
+        want = null_count if r.user_session is None else counts[r.user_session]
+        assert r.activity_count == want
