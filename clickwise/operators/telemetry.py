@@ -166,6 +166,27 @@ def quantiles_of_histograms(samples: DataFrame) -> DataFrame:
                           .alias("value"))
 
 
+def quantile_of_fixed_buckets(q: float, bounds: list[float], cumulative: list[Column]) -> Column:
+    """``histogram_quantile`` for known, sorted, distinct finite ``bounds``
+    followed by +Infinity, with non-decreasing ``cumulative`` counts.
+
+    Sorting, merging and the running maximum are then no-ops, so the rule
+    reduces to a CASE chain over plain columns that stays in generated code.
+    """
+    n = len(cumulative)
+    total = cumulative[-1]
+    rank = F.lit(q) * total
+    value = F.lit(bounds[-1])  # the +Infinity bucket answers with the last finite bound
+    for i in reversed(range(n - 1)):
+        prev_b = F.lit(0.0) if i == 0 else F.lit(bounds[i - 1])
+        prev_c = F.lit(0.0) if i == 0 else cumulative[i - 1]
+        interp = prev_b + _ratio((F.lit(bounds[i]) - prev_b) * (rank - prev_c),
+                                 cumulative[i] - prev_c)
+        here = F.lit(bounds[i]) if (i == 0 and bounds[0] <= 0) else interp
+        value = F.when(cumulative[i] >= rank, here).otherwise(value)
+    return F.when(total == 0, F.lit(float("nan"))).otherwise(value)
+
+
 def service_p99(span_histograms: DataFrame, bounds: list[float] = LATENCY_BOUNDS_MS,
                 q: float = 0.99) -> DataFrame:
     """Per minute and service: calls and the q-quantile from summed buckets."""
@@ -173,11 +194,14 @@ def service_p99(span_histograms: DataFrame, bounds: list[float] = LATENCY_BOUNDS
     summed = span_histograms.groupBy("window_start", "service_name").agg(
         F.sum("calls").alias("calls"),
         *[F.sum(F.col("bucket_counts")[i]).alias(f"b{i}") for i in range(width)])
-    cumulative = F.array(*[sum((F.col(f"b{j}") for j in range(i + 1)), F.lit(0)).cast("double")
-                           for i in range(width)])
-    all_bounds = F.array(*[F.lit(b) for b in bounds], F.lit(float("inf")))
-    return summed.select("window_start", "service_name", F.col("calls").cast("bigint"),
-                         histogram_quantile(F.lit(q), all_bounds, cumulative).alias("p99_ms"))
+    running, acc = [], F.lit(0.0)
+    for i in range(width):
+        acc = acc + F.col(f"b{i}").cast("double")
+        running.append(acc.alias(f"c{i}"))
+    with_cum = summed.select("window_start", "service_name", "calls", *running)
+    cumulative = [F.col(f"c{i}") for i in range(width)]
+    return with_cum.select("window_start", "service_name", F.col("calls").cast("bigint"),
+                           quantile_of_fixed_buckets(q, bounds, cumulative).alias("p99_ms"))
 
 
 def hourly_latency_quantiles(spans: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickwise.operators import envelopes, features
 from clickwise.schemas import FEATURE_COLUMNS
 from clickwise.sources.messages import RAW_TOPIC
+from clickwise.sources.tables import spread
 from clickwise.streaming.sinks import write_batch
 
 
@@ -34,16 +35,25 @@ def history_batch(messages: DataFrame) -> DataFrame:
     return rows.withColumn("created_timestamp", F.current_timestamp())
 
 
+def history_rows(payloads: DataFrame) -> DataFrame:
+    """Feature rows of already validated payloads, stamped with the write time."""
+    return features.feature_rows(payloads).withColumn("created_timestamp", F.current_timestamp())
+
+
 def start_feature_ingest(messages: DataFrame, history_path: str, online_path: str,
                          checkpoint: str, available_now: bool = True,
                          interval: str = "4 seconds"):
     """Start the feature stream (every ``interval``, or once over all data)."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = history_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # Validation runs once per batch: its rows feed both the session
+        # count and the rows the count is joined back to.
+        payloads = valid_payload_events(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = history_rows(payloads).persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(rows, history_path, batch_id)
         write_batch(features.latest_features(rows.select(*FEATURE_COLUMNS)), online_path,
                     batch_id)
         rows.unpersist()
+        payloads.unpersist()
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = (writer.trigger(availableNow=True) if available_now

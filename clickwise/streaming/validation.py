@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.operators import envelopes
+from clickwise.sources.tables import spread
 from clickwise.streaming.sinks import read_batches, run_to_end, write_batch
 
 VERDICT_COLUMNS = ["topic", "kafka_partition", "msg_offset", "msg_time", "valid",
@@ -41,7 +42,7 @@ def start_validation(messages: DataFrame, out_dir: str, checkpoint: str,
         write_batch(batch.filter(~F.col("valid")), f"{out_dir}/invalid", batch_id)
         batch.unpersist()
 
-    writer = (verdicts(messages).writeStream.foreachBatch(route)
+    writer = (messages.writeStream.foreachBatch(lambda b, i: route(verdicts(spread(b)), i))
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=interval))
