@@ -164,3 +164,24 @@ def session_activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     stateful stream leaves them once every window has closed."""
     events = features.parse_times(valid_payloads(spark, base_dir))
     return fstream.session_windows(events)
+
+
+# DuckDB statements of the same results.
+FEATURE_TS_SQL = r"""CASE WHEN regexp_full_match(event_time,
+  '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}( UTC)?')
+  THEN try_strptime(substr(event_time, 1, 19), '%Y-%m-%d %H:%M:%S') END"""
+
+FEATURE_TIME_PARSE_SQL = f"""SELECT event_time, event_timestamp FROM (
+  SELECT event_time, {FEATURE_TS_SQL} AS event_timestamp FROM shop_events)
+WHERE event_timestamp IS NOT NULL"""
+
+WEEKDAY_LABEL_SQL = f"""SELECT event_timestamp, event_type,
+  CAST(dayofweek(event_timestamp) AS INTEGER) AS event_weekday,
+  CASE WHEN lower(event_type) = 'purchase' THEN 1 ELSE 0 END AS is_purchased
+FROM (SELECT event_type, {FEATURE_TS_SQL} AS event_timestamp FROM shop_events)
+WHERE event_timestamp IS NOT NULL"""
+
+SESSION_ACTIVITY_COUNT_SQL = f"""SELECT user_session, event_timestamp,
+  count(*) OVER (PARTITION BY user_session) AS activity_count
+FROM (SELECT user_session, {FEATURE_TS_SQL} AS event_timestamp FROM shop_events)
+WHERE event_timestamp IS NOT NULL"""

@@ -223,8 +223,18 @@ def publish_views(tables: dict[str, DataFrame]) -> None:
     gold.category_performance(star).createOrReplaceTempView("category_performance")
 
 
+def stored_silver(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver rows written once to a run folder and read back.
+
+    The fact table and all four dimensions derive from silver; reading the
+    stored layer five times is far cheaper than recomputing deduplication
+    and session metrics for each of them.
+    """
+    return write_table(silver_rows(spark, base_dir), f"{run_folder(spark, 'silver')}/silver")
+
+
 def star_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = silver_rows(spark, base_dir)
+    rows = stored_silver(spark, base_dir)
     return gold.star_join(gold.fact_events(rows), gold.build_dimensions(rows),
                           check_broadcast=False)
 
@@ -253,7 +263,7 @@ def _parsed_before(rows: DataFrame, column: str, limit: str) -> DataFrame:
 def orphan_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts of all accepted rows checked against dimensions of the earlier
     load (rows parsed before the split date)."""
-    rows = silver_rows(spark, base_dir)
+    rows = stored_silver(spark, base_dir)
     earlier = _parsed_before(rows, "event_timestamp", EARLIER_LOAD_BEFORE)
     return gold.orphan_facts(gold.fact_events(rows), gold.build_dimensions(earlier))
 
@@ -283,7 +293,7 @@ def batch_run_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.run_alerts(read_table(spark, base_dir, "job_runs"))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------
+# --- DuckDB statements of the same results -----------------------------------------------------
 
 # Parsed event time as in the warehouse: plain text with optional ' UTC', or
 # ISO with T and Z; whole seconds.

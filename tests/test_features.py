@@ -160,3 +160,10 @@ def test_session_activity_count_brute_force(spark, sf001):
     for r in got.itertuples():
         want = null_count if r.user_session is None else counts[r.user_session]
         assert r.activity_count == want
+
+
+def test_time_and_label_queries_match_sql(spark, sf001):
+    from oracle import assert_same
+    assert_same(fp.feature_time_parse(spark, sf001), sf001, fp.FEATURE_TIME_PARSE_SQL)
+    assert_same(fp.weekday_label(spark, sf001), sf001, fp.WEEKDAY_LABEL_SQL)
+    assert_same(fp.session_activity_count(spark, sf001), sf001, fp.SESSION_ACTIVITY_COUNT_SQL)
