@@ -22,6 +22,10 @@ DEDUPE_COLUMNS = ["record_hash", "event_time", "product_id", "user_id", "event_t
                   "price", "category_id", "category_code", "brand", "user_session"]
 SESSION_METRICS = ["events_in_session", "session_start", "session_end", "avg_price",
                    "min_price", "max_price"]
+SILVER_COLUMNS = ["record_hash", "event_time", "event_type", "product_id", "category_id",
+                  "category_code", "brand", "price", "user_id", "user_session",
+                  "event_timestamp", "event_date", "event_hour", "day_of_week", "price_tier",
+                  "category_l1", "category_l2", "category_l3", *SESSION_METRICS]
 
 
 def nulls_last_key(*cols: Column) -> list[Column]:
@@ -113,4 +117,4 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     metrics of their session (computed over these rows only)."""
     deduped = add_time_parts(dedupe_events(bronze))
     enriched = add_category_levels(add_price_tier(deduped))
-    return attach_session_metrics(enriched, session_metrics(deduped))
+    return attach_session_metrics(enriched, session_metrics(deduped)).select(*SILVER_COLUMNS)
