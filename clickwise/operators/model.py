@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.schemas import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
+from clickwise.sources.tables import literal_rows
 
 # Vocabularies with at most this many entries are broadcast to the encoder.
 VOCABULARY_BROADCAST_LIMIT = 1_000_000
@@ -212,10 +213,11 @@ def tune(train_rows: DataFrame, valid_rows: DataFrame, trials: int = 3,
         rows.append((i, params["maxDepth"], params["stepSize"], params["minInstancesPerNode"],
                      params["subsamplingRate"], params["featureSubsetStrategy"],
                      params["gamma"], metric["rmse"], metric["auc"]))
-    schema = ("trial int, maxDepth int, stepSize double, minInstancesPerNode int, "
-              "subsamplingRate double, featureSubsetStrategy string, gamma double, "
-              "rmse double, auc double")
-    return train_rows.sparkSession.createDataFrame(rows, schema).orderBy("rmse", "trial")
+    columns = [("trial", "int"), ("maxDepth", "int"), ("stepSize", "double"),
+               ("minInstancesPerNode", "int"), ("subsamplingRate", "double"),
+               ("featureSubsetStrategy", "string"), ("gamma", "double"), ("rmse", "double"),
+               ("auc", "double")]
+    return literal_rows(train_rows.sparkSession, columns, rows).orderBy("rmse", "trial")
 
 
 def best_params(trials: DataFrame) -> dict:

@@ -20,7 +20,7 @@ from clickwise.plans import features as feature_plans
 from clickwise.schemas import FEATURE_COLUMNS, LABEL, ONLINE_FEATURES
 from clickwise.session import run_folder
 from clickwise.sources.messages import table_glob
-from clickwise.sources.tables import write_table
+from clickwise.sources.tables import literal_rows, write_table
 from clickwise.streaming.sinks import read_batches, run_to_end, write_batch
 
 IDENTITY = ["user_id", "product_id", "event_timestamp", "user_session"]
@@ -73,7 +73,7 @@ def fit_bundle(split: DataFrame, bundle_dir: str, params: dict | None = None):
     return model, vocabulary, small
 
 
-def test_predictions(split: DataFrame, model, vocabulary: DataFrame, small: bool) -> DataFrame:
+def holdout_predictions(split: DataFrame, model, vocabulary: DataFrame, small: bool) -> DataFrame:
     test_side = split.filter(F.col("is_test"))
     return model_ops.predict(model, model_ops.encode(test_side, vocabulary, broadcast=small))
 
@@ -83,7 +83,7 @@ def purchase_model_train(spark: SparkSession, base_dir: str, work_dir: str | Non
     work_dir = work_dir or run_folder(spark, "model")
     split = split_history(spark, base_dir, work_dir)
     model, vocabulary, small = fit_bundle(split, f"{work_dir}/bundle")
-    scored = test_predictions(split, model, vocabulary, small)
+    scored = holdout_predictions(split, model, vocabulary, small)
     return scored.select("user_id", "product_id", "event_timestamp", LABEL, "prob")
 
 
@@ -122,9 +122,9 @@ def weekly_model_training(spark: SparkSession, base_dir: str, model_root: str |
                                f"{vdir}/trials")
     split = spark.read.parquet(f"{vdir}/work/split")
     model, vocabulary, small = fit_bundle(split, vdir, model_ops.best_params(trials_table))
-    metrics = write_table(model_ops.evaluate(test_predictions(split, model, vocabulary, small)),
+    metrics = write_table(model_ops.evaluate(holdout_predictions(split, model, vocabulary, small)),
                           f"{vdir}/metrics")
-    spark.createDataFrame([(version,)], "version string").write.mode("overwrite").parquet(
+    literal_rows(spark, [("version", "string")], [(version,)]).write.mode("overwrite").parquet(
         f"{model_root}/current")
     return metrics
 

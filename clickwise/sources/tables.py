@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -44,3 +45,19 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def literal_rows(spark: SparkSession, columns: list[tuple[str, str]],
+                 rows: list[tuple]) -> DataFrame:
+    """A small table of driver-side values (a handful of metric rows).
+
+    Built from literals in the JVM, without a Python-to-JVM data transfer.
+    """
+    parts = [spark.range(1).select(*[F.lit(v).cast(t).alias(n)
+                                     for (n, t), v in zip(columns, row)]) for row in rows]
+    if not parts:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in columns])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -56,9 +56,9 @@ def test_evaluation_matches_brute_force(spark):
 def test_bundle_round_trip_and_scoring(spark, sf001, scratch):
     split = mp.split_history(spark, sf001, scratch)
     model, voc, small = mp.fit_bundle(split, f"{scratch}/bundle")
-    scored = mp.test_predictions(split, model, voc, small)
+    scored = mp.holdout_predictions(split, model, voc, small)
     loaded, loaded_voc = m.load_bundle(spark, f"{scratch}/bundle")
-    again = mp.test_predictions(split, loaded, loaded_voc, small)
+    again = mp.holdout_predictions(split, loaded, loaded_voc, small)
     key = ["user_id", "product_id", "event_timestamp", "user_session"]
     diff = scored.join(again.withColumnRenamed("prob", "p2"), key).filter("abs(prob - p2) > 1e-12")
     assert diff.count() == 0
