@@ -56,9 +56,11 @@ def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select(*IDENTITY, "is_test")
 
 
-def split_history(spark: SparkSession, base_dir: str, work_dir: str) -> DataFrame:
+def split_history(spark: SparkSession, base_dir: str, work_dir: str,
+                  history: DataFrame | None = None) -> DataFrame:
     """Feature history with ``is_test``, stored once for the fits that follow."""
-    rows = model_ops.holdout(feature_plans.feature_rows(spark, base_dir), TEST_SIZE, SEED)
+    history = feature_plans.feature_rows(spark, base_dir) if history is None else history
+    rows = model_ops.holdout(history, TEST_SIZE, SEED)
     return write_table(rows.select(*FEATURE_COLUMNS, "is_test"), f"{work_dir}/split")
 
 
@@ -146,16 +148,20 @@ def score(requests: DataFrame, snapshot: DataFrame, model, vocabulary: DataFrame
     return scored.select("request_id", "user_id", "product_id", "has_features", "prob")
 
 
-def trained_bundle(spark: SparkSession, base_dir: str, work_dir: str):
+def bundle_and_snapshot(spark: SparkSession, base_dir: str, work_dir: str):
+    """Train a bundle and store the latest-feature snapshot from one pass
+    over the feature history (stored split, snapshot derived from it)."""
     split = split_history(spark, base_dir, work_dir)
-    return fit_bundle(split, f"{work_dir}/bundle")
+    model, vocabulary, small = fit_bundle(split, f"{work_dir}/bundle")
+    snapshot = write_table(feature_ops.latest_features(split.select(*FEATURE_COLUMNS)),
+                           f"{work_dir}/snapshot")
+    return model, vocabulary, small, snapshot
 
 
 def batch_purchase_scoring(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """A purchase probability for every scoring request."""
     work_dir = work_dir or run_folder(spark, "scoring")
-    model, vocabulary, small = trained_bundle(spark, base_dir, work_dir)
-    snapshot = write_table(feature_plans.latest_features(spark, base_dir), f"{work_dir}/snapshot")
+    model, vocabulary, small, snapshot = bundle_and_snapshot(spark, base_dir, work_dir)
     return score(feature_plans.score_requests(spark, base_dir), snapshot, model, vocabulary, small)
 
 
@@ -163,8 +169,7 @@ def streaming_purchase_scoring(spark: SparkSession, base_dir: str,
                                work_dir: str | None = None) -> DataFrame:
     """Score requests read as a stream against a static snapshot."""
     work_dir = work_dir or run_folder(spark, "stream_scoring")
-    model, vocabulary, small = trained_bundle(spark, base_dir, work_dir)
-    snapshot = write_table(feature_plans.latest_features(spark, base_dir), f"{work_dir}/snapshot")
+    model, vocabulary, small, snapshot = bundle_and_snapshot(spark, base_dir, work_dir)
     schema = feature_plans.score_requests(spark, base_dir).schema
     stream = spark.readStream.schema(schema).parquet(table_glob(base_dir, "score_requests"))
     scored = score(stream, snapshot, model, vocabulary, small)
@@ -173,7 +178,3 @@ def streaming_purchase_scoring(spark: SparkSession, base_dir: str,
              .trigger(availableNow=True).start())
     run_to_end(query)
     return read_batches(spark, f"{work_dir}/scores")
-
-
-def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feature_ops.latest_features(feature_plans.feature_rows(spark, base_dir))

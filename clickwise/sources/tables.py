@@ -19,8 +19,13 @@ def spread(df: DataFrame) -> DataFrame:
     A large input already has at least one partition per core and is
     returned unchanged, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD layer (Spark Connect) keep the scan as is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
