@@ -63,19 +63,29 @@ def change_feed_to_events(spark: SparkSession, base_dir: str, out_dir: str | Non
 def change_feed_merge(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Merge the change feed into the stored events table.
 
-    Each merge writes a new version of the table and never overwrites the
-    version it reads; re-applying the same changes gives the same table.
+    Each merge writes a new version of the table, never overwriting the
+    version it reads, and records the last log position it applied; the
+    next merge reads only later changes (a filter pushed into the scan).
+    Re-applying changes already applied changes nothing.
     """
     table_root = table_root or f"{run_folder(spark, 'events_table')}/table"
-    versions = read_if_exists(spark, table_root)
+    versions = read_if_exists(spark, f"{table_root}/data")
+    feed = change_feed(spark, base_dir)
     if versions is None:
         current, version = None, 0
     else:
         top = versions.agg(F.max("version")).first()[0]
         current, version = versions.filter(F.col("version") == top).drop("version"), top + 1
-    merged = cf.merge_changes(current, change_feed(spark, base_dir))
-    merged.write.mode("errorifexists").parquet(f"{table_root}/version={version}")
-    return spark.read.parquet(f"{table_root}/version={version}")
+        applied = spark.read.parquet(f"{table_root}/applied/version={top}").first()[0]
+        if applied is not None:
+            feed = feed.filter(F.col("change_lsn") > F.lit(applied))
+    merged = cf.merge_changes(current, feed)
+    merged.write.mode("errorifexists").parquet(f"{table_root}/data/version={version}")
+    last = feed.agg(F.max("change_lsn").alias("applied_lsn"))
+    if current is not None:
+        last = last.select(F.coalesce("applied_lsn", F.lit(applied)).alias("applied_lsn"))
+    last.write.mode("errorifexists").parquet(f"{table_root}/applied/version={version}")
+    return spark.read.parquet(f"{table_root}/data/version={version}")
 
 
 UNWRAP_CHANGES_SQL = """SELECT change_lsn, op, after.event_time AS event_time, after.event_type AS event_type,

@@ -18,7 +18,7 @@ from clickwise.functions.events import category_level, feature_category_levels,
 from clickwise.functions.events import record_hash as record_hash_expr
 from clickwise.functions.timeparse import parse_event_time
 from clickwise.operators import bronze, gold, quality, silver
-from clickwise.schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from clickwise.schemas import EVENT_COLUMNS, EVENT_SCHEMA, FACT_COLUMNS
 from clickwise.session import run_folder, use_utc
 from clickwise.sources.tables import read_if_exists, read_table, write_table
 
@@ -180,24 +180,44 @@ def build_fact_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.fact_events(silver_rows(spark, base_dir))
 
 
+def stored_facts_for(stored: DataFrame | None, batch: DataFrame) -> DataFrame | None:
+    """The stored facts a batch can collide with: those of the batch's dates.
+
+    A record hash fixes the raw event time and so the event date; facts of
+    other dates cannot share a key. The semi-join on the partition column
+    lets Spark prune the date partitions of the stored table, so an hourly
+    load reads a few days of facts instead of the whole table. Facts with
+    no date live in their own partition and are always compared.
+    """
+    if stored is None:
+        return None
+    dates = batch.select("event_date").distinct()
+    return (stored.join(dates, "event_date", "left_semi")
+            .unionByName(stored.filter(F.col("event_date").isNull())))
+
+
 def load_star(silver_table: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Insert-if-absent load of the four dimensions and the fact table.
 
     Tables live at ``out_dir/<name>``; each load appends only keys that are
     not stored yet, so a reload adds nothing. Dimensions are written before
-    facts so that no stored fact refers to a missing dimension row.
+    facts so that no stored fact refers to a missing dimension row. Facts
+    are partitioned by event date.
     """
     spark = silver_table.sparkSession
     tables: dict[str, DataFrame] = {}
-    new_tables = dict(gold.build_dimensions(silver_table))
-    new_tables["fact"] = gold.fact_events(silver_table)
-    keys = dict(gold.DIMENSION_KEYS, fact="record_hash")
-    for name in ("user", "product", "category", "date", "fact"):
-        path = f"{out_dir}/{'fact_events' if name == 'fact' else 'dim_' + name}"
+    for name, new in gold.build_dimensions(silver_table).items():
+        path = f"{out_dir}/dim_{name}"
         stored = read_if_exists(spark, path)
-        fresh = gold.insert_if_absent(stored, new_tables[name], [keys[name]])
-        fresh.write.mode("append").parquet(path)
+        key = gold.DIMENSION_KEYS[name]
+        gold.insert_if_absent(stored, new, [key]).write.mode("append").parquet(path)
         tables[name] = spark.read.parquet(path)
+    path = f"{out_dir}/fact_events"
+    facts = gold.fact_events(silver_table)
+    stored = read_if_exists(spark, path)
+    fresh = gold.insert_if_absent(stored_facts_for(stored, facts), facts, ["record_hash"])
+    fresh.write.mode("append").partitionBy("event_date").parquet(path)
+    tables["fact"] = spark.read.parquet(path).select(*FACT_COLUMNS)
     return tables
 
 

@@ -63,3 +63,30 @@ def test_epoch_and_iso_times(spark):
     assert got[1] == dt.datetime(2025, 11, 1, 12, 26, 40)
     assert got[2] == dt.datetime(2025, 11, 1, 0, 0)
     assert got[3] is None and got[4] is None
+
+
+def test_merge_applies_only_new_changes(spark, scratch):
+    import os
+    from clickwise.plans import changes as plans
+    ev = ("struct<event_time string, event_type string, product_id bigint, category_id bigint, "
+          "category_code string, brand string, price double, user_id bigint, user_session string>")
+    schema = f"change_lsn bigint, op string, commit_time timestamp, before {ev}, after {ev}"
+    t = dt.datetime(2025, 11, 6)
+
+    def image(key, kind):
+        return (key, kind, 1, 2, None, None, 1.0, 3, "s")
+
+    base = os.path.join(scratch, "feed")
+    first = [(1, "c", t, None, image("k1", "view")), (2, "c", t, None, image("k2", "view"))]
+    spark.createDataFrame(first, schema).write.parquet(f"{base}/event_changes.parquet")
+    root = f"{scratch}/table"
+    got = {r["event_time"] for r in plans.change_feed_merge(spark, base, table_root=root).collect()}
+    assert got == {"k1", "k2"}
+    more = [(3, "d", t, image("k1", "view"), None), (4, "u", t, None, image("k2", "cart"))]
+    spark.createDataFrame(more, schema).write.mode("append").parquet(f"{base}/event_changes.parquet")
+    again = {r["event_time"]: r["event_type"]
+             for r in plans.change_feed_merge(spark, base, table_root=root).collect()}
+    assert again == {"k2": "cart"}
+    same = {r["event_time"]: r["event_type"]
+            for r in plans.change_feed_merge(spark, base, table_root=root).collect()}
+    assert same == again
