@@ -89,7 +89,7 @@ def export_events_typed(spark: SparkSession, base_dir: str, out_path: str | None
     typed = raw_events(spark, base_dir).withColumn(
         "event_ts", parse_event_time(F.col("event_time"))).withColumn(
         "event_date", F.to_date("event_ts"))
-    (typed.repartition("event_date").write.mode("errorifexists")
+    (typed.hint("rebalance", "event_date").write.mode("errorifexists")
      .partitionBy("event_date").parquet(out_path))
     return (spark.read.schema(typed.schema).parquet(out_path)
             .select(*EVENT_COLUMNS, "event_ts", "event_date"))
@@ -216,7 +216,9 @@ def load_star(silver_table: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     facts = gold.fact_events(silver_table)
     stored = read_if_exists(spark, path)
     fresh = gold.insert_if_absent(stored_facts_for(stored, facts), facts, ["record_hash"])
-    fresh.write.mode("append").partitionBy("event_date").parquet(path)
+    # Rebalance by date: adaptive execution splits a large date over several
+    # tasks and merges small ones, so each date gets few, well-sized files.
+    fresh.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
     tables["fact"] = spark.read.parquet(path).select(*FACT_COLUMNS)
     return tables
 
