@@ -86,13 +86,18 @@ def throughput(verdict_rows: DataFrame) -> DataFrame:
 
 
 def start_throughput(messages: DataFrame, out_dir: str, checkpoint: str,
-                     available_now: bool = True):
+                     available_now: bool = True, lateness: str | None = None):
     """Per-second counts kept as windowed state across batches and restarts.
 
     Update mode emits every window a batch changed; each emitted version is
     stored with its batch id and the newest version per window is the
-    current count, so late messages still land in their own second.
+    current count, so late messages still land in their own second. Without
+    ``lateness`` every window stays in state; with it (for example
+    ``"1 hour"``) a watermark bounds the state and drops messages later
+    than that.
     """
+    if lateness:
+        messages = messages.withWatermark("msg_time", lateness)
     checked = envelopes.with_verdict(messages).select("msg_time", "valid")
     writer = (throughput(checked).writeStream.outputMode("update")
               .foreachBatch(lambda b, i: write_batch(b, out_dir, i))
