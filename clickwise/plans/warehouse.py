@@ -18,7 +18,7 @@ from clickwise.functions.events import category_level, feature_category_levels,
 from clickwise.functions.events import record_hash as record_hash_expr
 from clickwise.functions.timeparse import parse_event_time
 from clickwise.operators import bronze, gold, quality, silver
-from clickwise.schemas import EVENT_COLUMNS, EVENT_SCHEMA, FACT_COLUMNS
+from clickwise.schemas import EVENT_COLUMNS, EVENT_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
 from clickwise.session import run_folder, use_utc
 from clickwise.sources.tables import read_if_exists, read_table, write_table
 
@@ -219,10 +219,15 @@ def load_star(silver_table: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     # Rebalance by date: adaptive execution splits a large date over several
     # tasks and merges small ones, so each date gets few, well-sized files.
     fresh.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
-    tables["fact"] = spark.read.parquet(path).select(*FACT_COLUMNS)
+    tables["fact"] = read_facts(spark, path)
     return tables
 
 
+def read_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The stored, date-partitioned fact table with its declared types."""
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+
+
 def gold_star_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the star schema from the silver rows and publish both views.
 

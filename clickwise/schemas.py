@@ -41,3 +41,6 @@ FACT_COLUMNS = [
     "event_id", "record_hash", "event_type", "user_id", "product_id", "category_id",
     "event_date", "event_timestamp", "user_session", "events_in_session",
 ]
+FACT_SCHEMA = ("event_id bigint, record_hash string, event_type string, user_id bigint, "
+               "product_id bigint, category_id bigint, event_date date, "
+               "event_timestamp timestamp, user_session string, events_in_session int")
