@@ -27,12 +27,18 @@ def table_glob(base_dir: str, name: str) -> str:
 
 
 def read_messages(spark: SparkSession, base_dir: str, name: str = "event_messages",
-                  streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages from the Parquet table ``name``, as a batch or a stream."""
+                  streaming: bool = False, max_files_per_trigger: int | None = None,
+                  spread_rows: bool = True) -> DataFrame:
+    """Messages from the Parquet table ``name``, as a batch or a stream.
+
+    Batch reads are spread over all cores for parsing unless ``spread_rows``
+    is false (for cheap probes such as ``existing_topics``).
+    """
     use_utc(spark)
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     if not streaming:
-        return spread(spark.read.parquet(path))
+        scan = spark.read.parquet(path)
+        return spread(scan) if spread_rows else scan
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
