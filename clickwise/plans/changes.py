@@ -104,3 +104,15 @@ SELECT image.event_time AS event_time, image.event_type AS event_type, image.pro
   image.category_id AS category_id, image.category_code AS category_code, image.brand AS brand,
   image.price AS price, image.user_id AS user_id, image.user_session AS user_session, change_lsn
 FROM last WHERE image IS NOT NULL"""
+
+CHANGE_FEED_TO_EVENTS_SQL = r"""SELECT change_lsn, op,
+  CASE WHEN regexp_full_match(after.event_time, '[0-9]+')
+         THEN make_timestamp(TRY_CAST(after.event_time AS BIGINT))
+       WHEN regexp_full_match(after.event_time,
+         '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
+         THEN TRY_CAST(after.event_time AS TIMESTAMPTZ) END AS event_ts,
+  after.event_type AS event_type, after.product_id AS product_id, after.category_id AS category_id,
+  after.category_code AS category_code, after.brand AS brand,
+  CASE WHEN after.price < 0 THEN 0.0 ELSE after.price END AS price,
+  after.user_id AS user_id, after.user_session AS user_session
+FROM event_changes WHERE op IN ('c', 'r', 'u') AND after IS NOT NULL"""

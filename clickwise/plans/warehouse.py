@@ -496,3 +496,7 @@ UNION ALL SELECT record_hash, 'category', CAST(category_id AS VARCHAR) FROM f
   WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM e WHERE category_id IS NOT NULL)
 UNION ALL SELECT record_hash, 'date', strftime(event_date, '%Y-%m-%d') FROM f
   WHERE event_date IS NOT NULL AND event_date NOT IN (SELECT event_date FROM e WHERE event_date IS NOT NULL)"""
+
+EXPORT_EVENTS_TYPED_SQL = f"""SELECT event_time, event_type, product_id, category_id, category_code,
+  brand, price, user_id, user_session, ts AS event_ts, CAST(ts AS DATE) AS event_date
+FROM (SELECT *, {EVENT_TS_SQL} AS ts FROM shop_events)"""

@@ -90,3 +90,8 @@ def test_merge_applies_only_new_changes(spark, scratch):
     same = {r["event_time"]: r["event_type"]
             for r in plans.change_feed_merge(spark, base, table_root=root).collect()}
     assert same == again
+
+
+def test_normalized_changes_match_sql(spark, sf001, scratch):
+    assert_same(cp.change_feed_to_events(spark, sf001, out_dir=scratch), sf001,
+                cp.CHANGE_FEED_TO_EVENTS_SQL)

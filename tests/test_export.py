@@ -27,3 +27,9 @@ def test_typed_export_reads_back(spark, sf001, scratch):
     assert nulls == out.filter("event_ts is null").count() > 0
     parts = spark.read.parquet(f"{scratch}/typed").select("event_date").distinct().count()
     assert parts > 1
+
+
+def test_typed_export_matches_sql(spark, sf001, scratch):
+    from oracle import assert_same
+    assert_same(wh.export_events_typed(spark, sf001, out_path=f"{scratch}/t"), sf001,
+                wh.EXPORT_EVENTS_TYPED_SQL)
