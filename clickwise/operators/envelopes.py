@@ -224,10 +224,6 @@ def rows_where(df: DataFrame, flag: Column, columns: list[Column]) -> DataFrame:
     return df.select(F.explode(packed).alias("_row")).select("_row.*")
 
 
-def drop_parse_columns(df: DataFrame) -> DataFrame:
-    return df.drop("_doc", "_fields", "_is_envelope", "_payload", "_payload_text")
-
-
 def verdict_record(processed_at: Column | None = None) -> Column:
     """Verdict JSON text: the envelope with ``valid`` (a JSON boolean), ``error_message``,
     ``error_type`` and ``metadata.processed_at``; processing errors keep the

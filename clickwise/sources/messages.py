@@ -17,7 +17,6 @@ from clickwise.sources.tables import spread
 RAW_TOPIC = "web.behavior.raw"
 CHANGE_TOPIC = "web.behavior.changes"
 DEFAULT_TOPICS = [RAW_TOPIC, CHANGE_TOPIC]
-MESSAGE_COLUMNS = ["topic", "kafka_partition", "msg_offset", "msg_time", "msg_key", "value"]
 
 
 def table_glob(base_dir: str, name: str) -> str:

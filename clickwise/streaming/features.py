@@ -29,12 +29,6 @@ def valid_payload_events(messages: DataFrame, topics: list[str] | None = None) -
                                 envelopes.payload_fields(F.col("_payload"), F.col("_payload_text")))
 
 
-def history_batch(messages: DataFrame) -> DataFrame:
-    """Feature rows of one batch of messages, stamped with the write time."""
-    rows = features.feature_rows(valid_payload_events(messages))
-    return rows.withColumn("created_timestamp", F.current_timestamp())
-
-
 def history_rows(payloads: DataFrame) -> DataFrame:
     """Feature rows of already validated payloads, stamped with the write time."""
     return features.feature_rows(payloads).withColumn("created_timestamp", F.current_timestamp())

@@ -18,10 +18,6 @@ from clickwise.operators import envelopes
 from clickwise.sources.tables import spread
 from clickwise.streaming.sinks import read_batches, run_to_end, write_batch
 
-VERDICT_COLUMNS = ["topic", "kafka_partition", "msg_offset", "msg_time", "valid",
-                   "error_type", "error_message", "processed_at", "record"]
-
-
 def verdicts(messages: DataFrame) -> DataFrame:
     """Messages with verdict columns, the processing time and the verdict
     record text that the outputs carry."""
