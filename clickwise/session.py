@@ -23,8 +23,30 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on ``cores`` cores.
+
+    File splits of about 256 MB, and an initial shuffle width of one
+    partition per 256 MB of input (at least three per core) that adaptive
+    execution coalesces for smaller stages; skewed partitions over the
+    advisory size are split.
+    """
+    partitions = max(3 * cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def build_session(app_name: str = "clickwise", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  settings: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect.
 
     Adaptive execution coalesces small shuffles and splits skewed join
@@ -40,6 +62,8 @@ def build_session(app_name: str = "clickwise", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+    for key, value in (settings or {}).items():
+        builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

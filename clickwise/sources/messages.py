@@ -46,14 +46,24 @@ def read_messages(spark: SparkSession, base_dir: str, name: str = "event_message
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str],
-               starting_offsets: str = "latest") -> DataFrame:
-    """Messages of ``topics`` from Kafka as a stream, in the table's columns."""
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", ",".join(topics))
-           .option("startingOffsets", starting_offsets)
-           .option("failOnDataLoss", "false")
-           .load())
+               starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
+               min_partitions: int | None = None) -> DataFrame:
+    """Messages of ``topics`` from Kafka as a stream, in the table's columns.
+
+    ``max_offsets_per_trigger`` caps a micro-batch; ``min_partitions`` splits
+    topic partitions into more Spark tasks (no shuffle), so validation uses
+    every core even when the topic has few partitions.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", ",".join(topics))
+              .option("startingOffsets", starting_offsets)
+              .option("failOnDataLoss", "false"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    raw = reader.load()
     return raw.select("topic", F.col("partition").alias("kafka_partition"),
                       F.col("offset").alias("msg_offset"), F.col("timestamp").alias("msg_time"),
                       F.col("key").cast("string").alias("msg_key"),

@@ -17,3 +17,11 @@ def test_resolves_plan_functions():
 def test_rejects_unknown_jobs(name):
     with pytest.raises(SystemExit):
         resolve(name)
+
+
+def test_scale_settings():
+    from clickwise.session import scale_settings
+    small = scale_settings(10 * 1024 ** 2, 8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    big = scale_settings(100 * 1024 ** 4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
