@@ -23,6 +23,7 @@ def test_merge_matches_sql_and_is_idempotent(spark, sf001, scratch):
 
 
 def test_merge_rules(spark):
+    # Made-up change rows for the test.
     ev = "struct<event_time string, event_type string, product_id bigint, category_id bigint, " \
          "category_code string, brand string, price double, user_id bigint, user_session string>"
 
@@ -76,6 +77,7 @@ def test_merge_applies_only_new_changes(spark, scratch):
     def image(key, kind):
         return (key, kind, 1, 2, None, None, 1.0, 3, "s")
 
+    # Made-up change feed for the test.
     base = os.path.join(scratch, "feed")
     first = [(1, "c", t, None, image("k1", "view")), (2, "c", t, None, image("k2", "view"))]
     spark.createDataFrame(first, schema).write.parquet(f"{base}/event_changes.parquet")

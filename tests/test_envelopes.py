@@ -99,6 +99,7 @@ def test_processing_errors(verdicts, i):
 
 
 def test_alert_severity(spark):
+    # Made-up verdict records for the test.
     records = [("a", json.dumps({"error_type": "SCHEMA_VALIDATION_ERROR", "error_message": "m"})),
                ("b", json.dumps({"error_type": "PROCESSING_ERROR"})),
                ("c", json.dumps({"valid": "INVALID"})),

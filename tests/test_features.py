@@ -117,6 +117,7 @@ def test_materialization_is_stable(spark, sf001, scratch):
 
 
 def test_session_windows_brute_force(spark):
+    # Made-up session events for the test.
     base = dt.datetime(2025, 11, 1)
     hours = [0, 5, 29, 53.5, 54, 100]  # 29 is exactly 24h after 5
     rows = [("s", base + dt.timedelta(hours=h)) for h in hours] + [(None, base)]
@@ -132,6 +133,7 @@ def test_session_windows_brute_force(spark):
 
 def test_session_stream_emits_after_watermark(spark, scratch):
     import os
+    # Made-up session events for the test.
     src = os.path.join(scratch, "src")
     base = dt.datetime(2025, 11, 1)
     spark.createDataFrame([("s", base), ("s", base + dt.timedelta(hours=1))],

@@ -112,6 +112,7 @@ def test_parse_logs_match_python(spark, sf001):
 
 
 def test_exclude_monitoring(spark):
+    # Made-up container names for the test.
     names = [("mon-logspout-2",), ("mon-clickhouse",), ("mon-other",), ("Mon-frontend",),
              (None,), ("api",)]
     df = spark.createDataFrame(names, "container_name string")
