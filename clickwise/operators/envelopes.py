@@ -224,6 +224,15 @@ def rows_where(df: DataFrame, flag: Column, columns: list[Column]) -> DataFrame:
     return df.select(F.explode(packed).alias("_row")).select("_row.*")
 
 
+def route(verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split verdict rows into the valid and the invalid output.
+
+    Meant for a persisted micro-batch (or stored verdicts), where the two
+    filters read the verdict column instead of re-validating.
+    """
+    return verdicts.filter(F.col("valid")), verdicts.filter(~F.col("valid"))
+
+
 def verdict_record(processed_at: Column | None = None) -> Column:
     """Verdict JSON text: the envelope with ``valid`` (a JSON boolean), ``error_message``,
     ``error_type`` and ``metadata.processed_at``; processing errors keep the

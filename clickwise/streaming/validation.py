@@ -34,8 +34,9 @@ def start_validation(messages: DataFrame, out_dir: str, checkpoint: str,
     ``out_dir/invalid``."""
     def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        write_batch(batch.filter(F.col("valid")), f"{out_dir}/valid", batch_id)
-        write_batch(batch.filter(~F.col("valid")), f"{out_dir}/invalid", batch_id)
+        valid, invalid = envelopes.route(batch)
+        write_batch(valid, f"{out_dir}/valid", batch_id)
+        write_batch(invalid, f"{out_dir}/invalid", batch_id)
         batch.unpersist()
 
     writer = (messages.writeStream.foreachBatch(lambda b, i: route(verdicts(spread(b)), i))
