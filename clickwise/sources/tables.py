@@ -22,7 +22,7 @@ def spread(df: DataFrame) -> DataFrame:
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
-    except Exception:
+    except (NotImplementedError, AttributeError):
         # Sessions without the RDD layer (Spark Connect) keep the scan as is.
         return df
     if partitions < cores:
