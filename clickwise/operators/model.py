@@ -132,18 +132,19 @@ def classifier(params: dict | None = None, seed: int = 42) -> Pipeline:
     return Pipeline(stages=[assembler, gbt])
 
 
-def train(encoded: DataFrame, params: dict | None = None, seed: int = 42) -> PipelineModel:
+def train(encoded: DataFrame, params: dict | None = None, seed: int = 42,
+          rows: int | None = None) -> PipelineModel:
     """Fit the classifier on encoded rows carrying the label.
 
     A ``gamma`` setting is a minimum loss reduction summed over the rows of
     a split, while MLlib's ``minInfoGain`` is a per-row average, so gamma is
-    divided by the number of training rows.
+    divided by the number of training rows (``rows`` if known, else counted).
     """
     data = encoded.withColumn(LABEL, F.col(LABEL).cast("double"))
     params = dict(params or {})
     if "gamma" in params:
         gamma = float(params.pop("gamma"))
-        params["minInfoGain"] = gamma / max(data.count(), 1)
+        params["minInfoGain"] = gamma / max(rows if rows is not None else data.count(), 1)
     return classifier(params, seed).fit(data)
 
 
@@ -207,8 +208,9 @@ def tune(train_rows: DataFrame, valid_rows: DataFrame, trials: int = 3,
     over data.
     """
     rows = []
+    n_train = train_rows.count()
     for i, params in enumerate(sample_params(trials, seed)):
-        model = train(train_rows, params, seed)
+        model = train(train_rows, params, seed, rows=n_train)
         metric = evaluate(predict(model, valid_rows)).first()
         rows.append((i, params["maxDepth"], params["stepSize"], params["minInstancesPerNode"],
                      params["subsamplingRate"], params["featureSubsetStrategy"],
