@@ -159,11 +159,26 @@ def feature_backfill(spark: SparkSession, base_dir: str, history_path: str | Non
     return spark.read.parquet(f"{history_path}/backfill={range_name}")
 
 
-def session_activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Session windows (24-hour gap) of valid raw-topic events, as the
-    stateful stream leaves them once every window has closed."""
-    events = features.parse_times(valid_payloads(spark, base_dir))
-    return fstream.session_windows(events)
+# Lateness allowed by the registered session job: longer than any stream
+# span, so no event counts as late.
+UNBOUNDED_LATENESS = "36500 days"
+
+
+def session_activity_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                            lateness: str = UNBOUNDED_LATENESS) -> DataFrame:
+    """Session windows (24-hour gap) of valid raw-topic events from the
+    stateful stream: windows it emitted once the watermark passed their
+    end, plus the windows still open in its checkpointed state."""
+    out_dir = out_dir or run_folder(spark, "session_stream")
+    stream = fstream.valid_payload_events(msgs.read_messages(spark, base_dir, streaming=True))
+    events = features.parse_times(stream).select("user_session", "event_timestamp")
+    run_to_end(fstream.start_session_activity(events, f"{out_dir}/out", f"{out_dir}/checkpoint",
+                                              lateness=lateness))
+    emitted = read_if_exists(spark, f"{out_dir}/out")
+    still_open = fstream.open_windows(spark, f"{out_dir}/checkpoint")
+    if emitted is None:
+        return still_open
+    return emitted.select(*still_open.columns).unionByName(still_open)
 
 
 # DuckDB statements of the same results.

@@ -96,3 +96,16 @@ def start_session_activity(events: DataFrame, out_path: str, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def open_windows(spark, checkpoint: str, gap: str = SESSION_GAP) -> DataFrame:
+    """Windows still held in a session stream's checkpointed state.
+
+    Read with Spark's state data source; these are the windows the
+    watermark has not closed yet, in the same shape as emitted windows.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.user_session").alias("user_session"),
+                        F.col("value.min").alias("session_start"),
+                        (F.col("value.max") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
+                        F.col("value.count").alias("events"))

@@ -169,3 +169,11 @@ def test_time_and_label_queries_match_sql(spark, sf001):
     assert_same(fp.feature_time_parse(spark, sf001), sf001, fp.FEATURE_TIME_PARSE_SQL)
     assert_same(fp.weekday_label(spark, sf001), sf001, fp.WEEKDAY_LABEL_SQL)
     assert_same(fp.session_activity_count(spark, sf001), sf001, fp.SESSION_ACTIVITY_COUNT_SQL)
+
+
+def test_session_stream_equals_batch_windows(spark, sf001, scratch):
+    streamed = fp.session_activity_stream(spark, sf001, out_dir=scratch)
+    events = features.parse_times(fp.valid_payloads(spark, sf001))
+    batch = fstream.session_windows(events)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
