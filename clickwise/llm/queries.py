@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.llm.bpe import decode_tokens, encode_texts
 from clickwise.llm.language import fit_language, identify_language
+from clickwise.llm.near_duplicates import near_duplicates as find_near_duplicates
 from clickwise.llm.quality import fit_quality, quality_rules as judge_quality
 from clickwise.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -19,6 +21,24 @@ def remainder(divisor: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(divisor))
 
 
+def token_round_trip(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the bytes that they decode to."""
+    ids = F.col("token_ids")
+    digests = encoded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
+                             F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"), "token_ids")
+    return decode_tokens(digests, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def byte_bpe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document encoded to tokens and decoded again, as digests."""
+    return token_round_trip(encode_texts(table(spark, base_dir, "documents").select("doc_id", "text")))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return find_near_duplicates(table(spark, base_dir, "documents"))
+
+
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text statistics of every document and whether it is worth keeping."""
     docs = table(spark, base_dir, "documents")
