@@ -37,7 +37,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}
 #: Pieces whose tokens are remembered in a task; the others are merged anew each time.
 REMEMBERED = 200_000
 #: Text encoded at once.
-PIECE_BYTES = 16_000_000
+PIECE_BYTES = 8_000_000
+#: Tokens decoded at once, unless a single text has more.
+PIECE_TOKENS = 500_000
 
 
 class RankQueue:
@@ -216,10 +218,13 @@ def decode_tokens(encoded: DataFrame, ranks: str | None = None, ids: str = "toke
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = ByteBpe(shared.value)
         for batch in batches:
-            lists = batch.column(ids)
-            at = lists.offsets.to_numpy()
-            data, ends = coder.decode(lists.values.to_numpy()[at[0]:at[-1]], at - at[0])
-            made = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), made], names=schema.names)
+            tokens, at = batch.column(ids).values.to_numpy(), batch.column(ids).offsets.to_numpy()
+            first = 0
+            while first < batch.num_rows:
+                last = max(first + 1, int(np.searchsorted(at, at[first] + PIECE_TOKENS, "right")) - 1)
+                data, ends = coder.decode(tokens[at[first]:at[last]], at[first:last + 1] - at[first])
+                made = pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, last - first) for c in kept), made], names=schema.names)
+                first = last
 
     return run_on_batches(encoded.select(*[F.col(c) for c in kept], ids), run, schema)

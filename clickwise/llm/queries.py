@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwise.llm.bpe import decode_tokens, encode_texts
 from clickwise.llm.language import fit_language, identify_language
+from clickwise.llm.line_dedup import dedup_lines
 from clickwise.llm.near_duplicates import near_duplicates as find_near_duplicates
 from clickwise.llm.quality import fit_quality, quality_rules as judge_quality
 from clickwise.llm.toxicity import fit_toxicity, score_toxicity
@@ -34,6 +35,11 @@ def byte_bpe(spark: SparkSession, base_dir: str) -> DataFrame:
     return token_round_trip(encode_texts(table(spark, base_dir, "documents").select("doc_id", "text")))
 
 
+def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document has."""
+    return dedup_lines(table(spark, base_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return find_near_duplicates(table(spark, base_dir, "documents"))
