@@ -1,7 +1,6 @@
 """Line dedup: of lines that are alike, one stays in the whole corpus.
 
-Lines are compared in a plain form (lower case, letters and digits only). The
-first line of each form is kept. Forms that differ slightly are found by their
+Lines are compared in lower case, and the first line of each form is kept. Forms that differ slightly are found by their
 SimHash of 128 bits: two lines that differ in three bits at the most agree in
 one of four blocks of 32. Lines that share a block are compared by edit
 distance, and of each connected group the first line stays.
@@ -12,6 +11,8 @@ line; the texts of lines are fetched for the pairs to be compared alone.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +29,7 @@ BLOCKS = 4
 #: A 64-bit hash adds to 16 sums, each of which counts four of its bits in lanes of 16 bits.
 _LANES = 16
 _LANE_MASK = 0x0001_0001_0001_0001
-_MOST_COUNTED = 1 << 15
-
-
-def plain_form(line: Column) -> Column:
-    """The line in lower case with single spaces for all but letters, marks and digits."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
+_MOST_COUNTED = 1 << 14
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
@@ -41,16 +37,15 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
 
     ``text_key`` tells apart texts that share an id.
     """
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    plain = lines.select("doc_id", "text_key", "place", plain_form(F.col("line")).alias("plain"))
-    return plain.where(F.length("plain") - F.length(F.replace("plain", F.lit(" "))) >= LEAST_WORDS - 1)
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "plain"))
+    return lines.where(F.length("plain") - F.length(F.replace("plain", F.lit(" "))) >= LEAST_WORDS - 1)
 
 
 def sim_hashes(lines: DataFrame) -> DataFrame:
     """Lines with ``blocks``, the four parts of their SimHash, in place of their plain form.
 
     Each bit is the majority of that bit over the hashes of the line's words.
-    Of lines with more than 32,768 words, only the words whose hash falls in
+    Of lines with more than 16,384 words, only the words whose hash falls in
     an accordingly small share are counted, so that no sum overflows.
     """
     words = F.split("plain", " ")
@@ -62,16 +57,15 @@ def sim_hashes(lines: DataFrame) -> DataFrame:
             for h in ("h0", "h1") for lane in range(_LANES)]
     counts = hashed.groupBy("doc_id", "text_key", "place", "line_key").agg(F.count("*").alias("n"), *sums)
 
-    def block(h: str, half: int) -> Column:
-        bits = [F.when(F.shiftrightunsigned(f"{h}_{lane}", 16 * part).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n"), F.lit(1 << (lane + 16 * (part % 2)))).otherwise(F.lit(0))
-                for part in (2 * half, 2 * half + 1) for lane in range(_LANES)]
-        total = bits[0].cast("long")
-        for bit in bits[1:]:
-            total = total + bit
-        return total
-
-    return counts.select("doc_id", "text_key", "place", "line_key",
-                         F.array(block("h0", 0), block("h0", 1), block("h1", 0), block("h1", 1)).alias("blocks"))
+    # In each lane, bit 14 of the sum and this offset is set if more than half of the words have the bit.
+    offset = (F.lit(_MOST_COUNTED - 1) - F.floor(F.col("n") / 2)) * F.lit(_LANE_MASK)
+    sides = counts.withColumn("offset", offset)
+    for h in ("h0", "h1"):
+        bits = [F.shiftleft(F.shiftrightunsigned(F.col(f"{h}_{lane}") + F.col("offset"), 14).bitwiseAND(F.lit(_LANE_MASK)), lane)
+                for lane in range(_LANES)]
+        sides = sides.withColumn(h, reduce(Column.bitwiseOR, bits))
+    halves = [part for h in ("h0", "h1") for part in (F.col(h).bitwiseAND(F.lit(0xFFFF_FFFF)), F.shiftrightunsigned(h, 32))]
+    return sides.select("doc_id", "text_key", "place", "line_key", F.array(*halves).alias("blocks"))
 
 
 def candidates(forms: DataFrame) -> DataFrame:
