@@ -1,9 +1,9 @@
 """Line dedup: of lines that are alike, one stays in the whole corpus.
 
 Lines are compared in lower case, and the first line of each form is kept. Forms that differ slightly are found by their
-SimHash of 128 bits: two lines that differ in three bits at the most agree in
-one of four blocks of 32. Lines that share a block are compared by edit
-distance, and of each connected group the first line stays.
+SimHash of 64 bits: two lines that differ in two bits at the most agree in two
+of its four blocks. Lines that share two blocks are compared by edit distance,
+and of each connected group the first line stays.
 
 Everything runs as DataFrame operations. Only numbers are shuffled for each
 line; the texts of lines are fetched for the pairs to be compared alone.
@@ -12,6 +12,7 @@ line; the texts of lines are fetched for the pairs to be compared alone.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from clickwise.sources.tables import write_table
 LEAST_WORDS = 5
 #: Edit similarity from which two lines are alike.
 SIMILARITY = 0.9
-BLOCKS = 4
+#: Lines to be compared whose places are sent to all tasks; beyond, texts are shuffled to them.
+MOST_BROADCAST = 2_000_000
 
 #: A 64-bit hash adds to 16 sums, each of which counts four of its bits in lanes of 16 bits.
 _LANES = 16
@@ -42,7 +44,7 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
 
 
 def sim_hashes(lines: DataFrame) -> DataFrame:
-    """Lines with ``blocks``, the four parts of their SimHash, in place of their plain form.
+    """Lines with their ``sim_hash`` in place of their plain form.
 
     Each bit is the majority of that bit over the hashes of the line's words.
     Of lines with more than 16,384 words, only the words whose hash falls in
@@ -52,31 +54,29 @@ def sim_hashes(lines: DataFrame) -> DataFrame:
     thinned = F.when(F.size(words) < _MOST_COUNTED, words).otherwise(
         F.filter(words, lambda w: F.pmod(F.hash(w), F.ceil(F.size(words) / (_MOST_COUNTED // 2))) == 0))
     keyed = lines.select("doc_id", "text_key", "place", F.xxhash64("plain").alias("line_key"), F.explode(thinned).alias("word"))
-    hashed = keyed.select("doc_id", "text_key", "place", "line_key", F.xxhash64("word").alias("h0"), F.xxhash64("word", F.lit(1)).alias("h1"))
-    sums = [F.sum(F.shiftrightunsigned(h, lane).bitwiseAND(F.lit(_LANE_MASK))).alias(f"{h}_{lane}")
-            for h in ("h0", "h1") for lane in range(_LANES)]
+    hashed = keyed.select("doc_id", "text_key", "place", "line_key", F.xxhash64("word").alias("hash"))
+    sums = [F.sum(F.shiftrightunsigned("hash", lane).bitwiseAND(F.lit(_LANE_MASK))).alias(f"sum_{lane}") for lane in range(_LANES)]
     counts = hashed.groupBy("doc_id", "text_key", "place", "line_key").agg(F.count("*").alias("n"), *sums)
 
     # In each lane, bit 14 of the sum and this offset is set if more than half of the words have the bit.
     offset = (F.lit(_MOST_COUNTED - 1) - F.floor(F.col("n") / 2)) * F.lit(_LANE_MASK)
-    sides = counts.withColumn("offset", offset)
-    for h in ("h0", "h1"):
-        bits = [F.shiftleft(F.shiftrightunsigned(F.col(f"{h}_{lane}") + F.col("offset"), 14).bitwiseAND(F.lit(_LANE_MASK)), lane)
-                for lane in range(_LANES)]
-        sides = sides.withColumn(h, reduce(Column.bitwiseOR, bits))
-    halves = [part for h in ("h0", "h1") for part in (F.col(h).bitwiseAND(F.lit(0xFFFF_FFFF)), F.shiftrightunsigned(h, 32))]
-    return sides.select("doc_id", "text_key", "place", "line_key", F.array(*halves).alias("blocks"))
+    bits = [F.shiftleft(F.shiftrightunsigned(F.col(f"sum_{lane}") + F.col("offset"), 14).bitwiseAND(F.lit(_LANE_MASK)), lane)
+            for lane in range(_LANES)]
+    return counts.withColumn("offset", offset).select("doc_id", "text_key", "place", "line_key", reduce(Column.bitwiseOR, bits).alias("sim_hash"))
 
 
 def candidates(forms: DataFrame) -> DataFrame:
-    """Pairs (a, b) of line keys that share a block.
+    """Pairs (a, b) of line keys whose SimHashes agree in two of four blocks.
 
-    Within a block, a line is paired with the lowest line and with its
-    neighbour in the order of all blocks, not with all others.
+    Among lines that share two blocks, each is paired with the lowest one and
+    with its neighbour in the order of the SimHash, not with all others.
     """
-    shared = forms.select("line_key", "blocks", F.posexplode("blocks").alias("block", "value"))
+    quarter = [0xFFFF << (16 * k) for k in range(4)]
+    masks = [quarter[i] | quarter[j] for i, j in combinations(range(4), 2)]
+    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    shared = forms.select("line_key", "sim_hash", F.posexplode(F.array(*[F.col("sim_hash").bitwiseAND(F.lit(m)) for m in signed])).alias("block", "value"))
     lowest = shared.groupBy("block", "value").agg(F.min("line_key").alias("lowest"), F.count("*").alias("n")).where("n > 1").drop("n")
-    near = Window.partitionBy("block", "value").orderBy("blocks", "line_key")
+    near = Window.partitionBy("block", "value").orderBy("sim_hash", "line_key")
     return (shared.join(lowest, ["block", "value"]).withColumn("previous", F.lag("line_key").over(near))
             .select(F.explode(F.array("lowest", "previous")).alias("other"), "line_key")
             .select(F.least("other", "line_key").alias("a"), F.greatest("other", "line_key").alias("b"))
@@ -101,12 +101,12 @@ def repeated_lines(docs: DataFrame, folder: str | None = None) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     lines = write_table(sim_hashes(corpus_lines(docs)), f"{folder}/lines")
     first = F.min(F.struct("doc_id", "text_key", "place")).alias("first")
-    forms = write_table(lines.groupBy("line_key").agg(first, F.count("*").alias("n"), F.first("blocks").alias("blocks")), f"{folder}/forms")
+    forms = write_table(lines.groupBy("line_key").agg(first, F.count("*").alias("n"), F.first("sim_hash").alias("sim_hash")), f"{folder}/forms")
     pairs = write_table(candidates(forms), f"{folder}/pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    texts = (corpus_lines(docs).select(F.xxhash64("plain").alias("line_key"), "doc_id", "text_key", "place", "plain")
-             .join(needed.join(forms, "line_key").select("line_key", "first.*"), ["line_key", "doc_id", "text_key", "place"], "left_semi")
-             .select("line_key", "plain").dropDuplicates(["line_key"]))
+    needed = write_table(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
+                         .join(forms, "line_key").select("line_key", "first.*"), f"{folder}/needed")
+    wanted = F.broadcast(needed) if needed.count() <= MOST_BROADCAST else needed
+    texts = (corpus_lines(docs).join(wanted, ["doc_id", "text_key", "place"]).select("line_key", "plain").dropDuplicates(["line_key"]))
     groups = components(alike(pairs, texts), folder)
     rooted = forms.join(groups, forms.line_key == groups.node, "left").select("line_key", "first", "n", F.coalesce("root", "line_key").alias("root"))
     stays = rooted.groupBy("root").agg(F.min("first").alias("stays"), F.sum("n").alias("n")).where("n > 1").drop("n")

@@ -10,6 +10,7 @@ from clickwise.llm.language import fit_language, identify_language
 from clickwise.llm.line_dedup import dedup_lines
 from clickwise.llm.near_duplicates import near_duplicates as find_near_duplicates
 from clickwise.llm.quality import fit_quality, quality_rules as judge_quality
+from clickwise.llm.sharding import assign_shards
 from clickwise.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -22,6 +23,12 @@ def remainder(divisor: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(divisor))
 
 
+def sharding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal size."""
+    return assign_shards(table(spark, base_dir, "documents"), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def token_round_trip(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     ids = F.col("token_ids")
