@@ -23,6 +23,8 @@ from clickwise.sources.tables import write_table
 
 #: Shorter lines, such as headings and list marks, may repeat.
 LEAST_WORDS = 5
+#: Bits in which the SimHashes of lines to be compared may differ.
+MOST_BITS = 8
 #: Edit similarity from which two lines are alike.
 SIMILARITY = 0.9
 #: Lines to be compared whose places are sent to all tasks; beyond, texts are shuffled to them.
@@ -75,12 +77,14 @@ def candidates(forms: DataFrame) -> DataFrame:
     masks = [quarter[i] | quarter[j] for i, j in combinations(range(4), 2)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     shared = forms.select("line_key", "sim_hash", F.posexplode(F.array(*[F.col("sim_hash").bitwiseAND(F.lit(m)) for m in signed])).alias("block", "value"))
-    lowest = shared.groupBy("block", "value").agg(F.min("line_key").alias("lowest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    line = F.struct("line_key", "sim_hash")
+    lowest = shared.groupBy("block", "value").agg(F.min(line).alias("lowest"), F.count("*").alias("n")).where("n > 1").drop("n")
     near = Window.partitionBy("block", "value").orderBy("sim_hash", "line_key")
-    return (shared.join(lowest, ["block", "value"]).withColumn("previous", F.lag("line_key").over(near))
-            .select(F.explode(F.array("lowest", "previous")).alias("other"), "line_key")
-            .select(F.least("other", "line_key").alias("a"), F.greatest("other", "line_key").alias("b"))
-            .where("other is not null and a < b").distinct())
+    return (shared.join(lowest, ["block", "value"]).withColumn("previous", F.lag(line).over(near))
+            .select(F.explode(F.array("lowest", "previous")).alias("other"), "line_key", "sim_hash")
+            .where(F.bit_count(F.col("other.sim_hash").bitwiseXOR(F.col("sim_hash"))) <= MOST_BITS)
+            .select(F.least("other.line_key", "line_key").alias("a"), F.greatest("other.line_key", "line_key").alias("b"))
+            .where("a < b").distinct())
 
 
 def alike(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.bpe import decode_tokens, encode_texts
+from clickwise.llm.decontamination import find_passages
 from clickwise.llm.language import fit_language, identify_language
 from clickwise.llm.line_dedup import dedup_lines
 from clickwise.llm.near_duplicates import near_duplicates as find_near_duplicates
@@ -52,6 +53,11 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return find_near_duplicates(table(spark, base_dir, "documents"))
 
 
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that have a benchmark passage, with the passages."""
+    return find_passages(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text statistics of every document and whether it is worth keeping."""
     docs = table(spark, base_dir, "documents")
