@@ -210,9 +210,9 @@ def encode_texts(docs: DataFrame, ranks: str | None = None, text: str = "text",
 
 
 def decode_tokens(encoded: DataFrame, ranks: str | None = None, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
-    """Replace the column of token ids by the bytes that they stand for."""
+    """Add the bytes that the token ids stand for, as column ``to``."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks or default_ranks()))
-    kept = [c for c in encoded.columns if c not in (ids, to)]
+    kept = [c for c in encoded.columns if c != to]
     schema = T.StructType([*(encoded.schema[c] for c in kept), T.StructField(to, T.BinaryType(), False)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,4 +227,4 @@ def decode_tokens(encoded: DataFrame, ranks: str | None = None, ids: str = "toke
                 yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, last - first) for c in kept), made], names=schema.names)
                 first = last
 
-    return run_on_batches(encoded.select(*[F.col(c) for c in kept], ids), run, schema)
+    return run_on_batches(encoded.select(*[F.col(c) for c in kept]), run, schema)

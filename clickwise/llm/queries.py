@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickwise.llm.bpe import decode_tokens, encode_texts
 from clickwise.llm.decontamination import find_passages
 from clickwise.llm.language import fit_language, identify_language
+from clickwise.llm.language_model import score_texts
 from clickwise.llm.line_dedup import dedup_lines
 from clickwise.llm.near_duplicates import near_duplicates as find_near_duplicates
 from clickwise.llm.quality import fit_quality, quality_rules as judge_quality
@@ -31,7 +32,7 @@ def sharding(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def token_round_trip(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
-    """Digests of each document's token ids and of the bytes that they decode to."""
+    """Each document's token ids, with digests of them and of the bytes that they decode to."""
     ids = F.col("token_ids")
     digests = encoded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
                              F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"), "token_ids")
@@ -40,7 +41,12 @@ def token_round_trip(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document encoded to tokens and decoded again, as digests."""
-    return token_round_trip(encode_texts(table(spark, base_dir, "documents").select("doc_id", "text")))
+    return token_round_trip(encode_texts(table(spark, base_dir, "documents").select("doc_id", "text"))).drop("token_ids")
+
+
+def subword_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability of every document under a model learned from six sevenths of them."""
+    return score_texts(table(spark, base_dir, "documents"), remainder(7) != 2)
 
 
 def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
