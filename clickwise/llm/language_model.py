@@ -180,7 +180,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str | None = None
             place = np.minimum(np.searchsorted(top_keys, keys), len(top_keys) - 1)
             count = np.where(top_keys[place] == keys, top_counts[place], 0)
         rows, frequent = found.rows, (count > 0)[each]
-        add = lambda values: np.bincount(rows[frequent], values[each][frequent], n)
+        add = lambda values: np.bincount(rows[frequent], values[each][frequent], n).astype(float)
         rest = np.flatnonzero(~frequent)
         cuts = pa.array(np.searchsorted(rest, found.at).astype(np.int32))
         return [found.counts + 1, add(np.ones(len(keys))).astype(np.int64), add(np.log10(count + 1)),
