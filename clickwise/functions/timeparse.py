@@ -21,11 +21,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes of accepted time text.
-PLAIN_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}( UTC)?$"
-ISO_Z_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+PLAIN_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}( UTC)?\z"
+ISO_Z_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 ISO_ZONED_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-                  r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$")
-EPOCH_DIGITS = r"^[0-9]+$"
+                  r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z")
+EPOCH_DIGITS = r"^[0-9]+\z"
 
 
 def _seconds_utc(text: Column, pattern: str) -> Column:
@@ -52,9 +52,10 @@ def parse_feature_time(text: Column) -> Column:
 
 def parse_change_time(text: Column) -> Column:
     """Change-feed parser: ISO text with optional fraction and ``Z`` or an
-    ``+HH:MM`` offset, or all digits read as epoch microseconds."""
+    ``+HH:MM`` offset, or all digits read as epoch microseconds. Digits of a
+    fraction beyond microseconds are dropped."""
     return (F.when(text.rlike(EPOCH_DIGITS), F.timestamp_micros(text.try_cast("bigint")))
-            .when(text.rlike(ISO_ZONED_TIME), F.try_to_timestamp(text)))
+            .when(text.rlike(ISO_ZONED_TIME), F.try_to_timestamp(F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1"))))
 
 
 def day_name(ts: Column) -> Column:

@@ -31,11 +31,11 @@ EPOCH_TYPES = ["io.debezium.time.MicroTimestamp", "io.debezium.time.Timestamp"]
 
 # Text accepted as a zoned timestamp: T separator with a final Z, or a space
 # separator with a numeric offset; the fraction is optional.
-ZONED_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$|"
+ZONED_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z|"
               r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
-              r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
+              r"(Z|[+-][0-9]{2}:?[0-9]{2})\z")
 NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 # Avro-style field list of the raw topic, in payload order.
 RAW_TOPIC_SCHEMA = (
@@ -207,7 +207,7 @@ def with_verdict(df: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("valid", F.col("_code").isNull())
             .withColumn("error_type", F.when(F.col("_code").startswith("P:"), F.lit(PROCESSING_ERROR))
                         .when(F.col("_code").isNotNull(), F.lit(SCHEMA_ERROR)))
-            .withColumn("error_message", F.substring(F.col("_code"), 3, 1 << 20))
+            .withColumn("error_message", F.expr("substring(_code, 3)"))
             .drop("_code"))
 
 

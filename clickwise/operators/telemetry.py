@@ -150,7 +150,7 @@ def histogram_quantile(q: Column, bounds: Column, counts: Column) -> Column:
                 .when((i == 0) & (bound_i <= 0), bound_i)
                 .otherwise(interp))
 
-    invalid = (bounds.isNull() | counts.isNull() | (F.size(bounds) != F.size(counts))
+    invalid = (bounds.isNull() | counts.isNull() | (F.size(bounds) != F.size(counts)) | (F.size(bounds) == 0)
                | F.exists(bounds, lambda b: b.isNull()) | F.exists(counts, lambda c: c.isNull()))
     return (F.when(F.isnan(q), nan)
             .when(q < 0, -inf)
@@ -238,8 +238,7 @@ def threshold_alerts(samples: DataFrame, rules: DataFrame) -> DataFrame:
     A sample at t fires when it breaks the rule and, for a hold of h > 0
     seconds, its (rule, host) series has a sample at or before t - h and no
     sample in [t - h, t] that does not break. Series are evaluated in day
-    slices; each slice also holds the last h seconds of the previous day as
-    context rows, which are checked but never emitted.
+    slices; each slice also holds the h seconds before it as context rows, which are checked but never emitted.
     """
     joined = (samples.join(rules, "metric_name")
               .select("rule_name", F.col("labels.host_name").alias("host_name"), "sample_time",
@@ -251,9 +250,9 @@ def threshold_alerts(samples: DataFrame, rules: DataFrame) -> DataFrame:
     secs = F.unix_seconds("sample_time")
     slice_id = F.floor(secs / F.lit(SLICE_SECONDS))
     own = joined.withColumn("slice", slice_id).withColumn("context", F.lit(False))
-    carried = (joined.filter((secs - slice_id * SLICE_SECONDS)
-                             >= F.lit(SLICE_SECONDS) - F.col("hold_seconds"))
-               .withColumn("slice", slice_id + 1).withColumn("context", F.lit(True)))
+    last_slice = F.floor((secs + F.col("hold_seconds")) / F.lit(SLICE_SECONDS))
+    carried = (joined.withColumn("slice", F.explode(F.when(last_slice > slice_id, F.sequence(slice_id + 1, last_slice))))
+               .withColumn("context", F.lit(True)))
     w = (Window.partitionBy(*series, "slice").orderBy("sample_time")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     checked = (own.unionByName(carried)

@@ -101,9 +101,15 @@ def append_history(rows: DataFrame, history_path: str, batch_id: str) -> DataFra
 
 def append_feature_history(spark: SparkSession, base_dir: str,
                            history_path: str | None = None) -> DataFrame:
-    """Append the feature rows to a (new) history table and return it."""
-    history_path = history_path or f"{run_folder(spark, 'history')}/history"
-    return append_history(feature_rows(spark, base_dir), history_path, "0")
+    """Append the feature rows to a (new) history table and return it.
+
+    The batch is named after its rows, so another batch never replaces it and
+    the same one is not stored twice.
+    """
+    folder = run_folder(spark, "history")
+    rows = write_table(feature_rows(spark, base_dir), f"{folder}/batch")
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*FEATURE_COLUMNS).cast("decimal(38,0)"))).first()
+    return append_history(rows, history_path or f"{folder}/history", f"rows-{count}-{total or 0}")
 
 
 def feature_stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

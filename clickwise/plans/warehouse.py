@@ -20,7 +20,8 @@ from clickwise.functions.timeparse import parse_event_time
 from clickwise.operators import bronze, gold, quality, silver
 from clickwise.schemas import EVENT_COLUMNS, EVENT_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
 from clickwise.session import run_folder, use_utc
-from clickwise.sources.tables import read_if_exists, read_table, write_table
+from clickwise.sources.export import read_events
+from clickwise.sources.tables import read_if_exists, read_table, spread, write_table
 
 RAW_TABLE = "shop_events"
 # Stand-in split date for partial loads: rows parsed before it form the
@@ -31,8 +32,7 @@ EARLIER_LOAD_BEFORE = "2025-11-16 00:00:00"
 def raw_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw export with its declared nine-column schema."""
     use_utc(spark)
-    return read_table(spark, base_dir, RAW_TABLE).select(
-        *[F.col(f.name).cast(f.dataType) for f in EVENT_SCHEMA.fields])
+    return spread(read_events(spark, f"{base_dir.rstrip('/')}/{RAW_TABLE}.parquet"))
 
 
 # --- row-level checks and expressions ---------------------------------------

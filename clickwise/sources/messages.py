@@ -47,18 +47,19 @@ def read_messages(spark: SparkSession, base_dir: str, name: str = "event_message
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
-               min_partitions: int | None = None) -> DataFrame:
+               min_partitions: int | None = None, skip_lost_messages: bool = False) -> DataFrame:
     """Messages of ``topics`` from Kafka as a stream, in the table's columns.
 
     ``max_offsets_per_trigger`` caps a micro-batch; ``min_partitions`` splits
     topic partitions into more Spark tasks (no shuffle), so validation uses
-    every core even when the topic has few partitions.
+    every core even when the topic has few partitions. If messages expired
+    before they were read, the stream fails, unless ``skip_lost_messages``.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", ",".join(topics))
               .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("failOnDataLoss", str(not skip_lost_messages).lower()))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     if min_partitions:

@@ -83,7 +83,7 @@ def session_windows(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
 
 
 def start_session_activity(events: DataFrame, out_path: str, checkpoint: str,
-                           lateness: str = "1 minute", available_now: bool = True):
+                           lateness: str, available_now: bool = True):
     """Stateful session windows over an event stream.
 
     The watermark trails the latest event time by ``lateness``; each window

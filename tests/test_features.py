@@ -140,13 +140,13 @@ def test_session_stream_emits_after_watermark(spark, scratch):
                           "user_session string, event_timestamp timestamp").write.parquet(src + "/a")
     schema = "user_session string, event_timestamp timestamp"
     stream = spark.readStream.schema(schema).parquet(src + "/*")
-    fstream.start_session_activity(stream, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    fstream.start_session_activity(stream, f"{scratch}/out", f"{scratch}/cp", "1 minute").awaitTermination()
     # A later event moves the watermark past the first window's end.
     spark.createDataFrame([("t", base + dt.timedelta(days=3))], schema).write.parquet(src + "/b")
     stream = spark.readStream.schema(schema).parquet(src + "/*")
-    fstream.start_session_activity(stream, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    fstream.start_session_activity(stream, f"{scratch}/out", f"{scratch}/cp", "1 minute").awaitTermination()
     stream = spark.readStream.schema(schema).parquet(src + "/*")
-    fstream.start_session_activity(stream, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    fstream.start_session_activity(stream, f"{scratch}/out", f"{scratch}/cp", "1 minute").awaitTermination()
     out = spark.read.parquet(f"{scratch}/out").collect()
     assert [(r["user_session"], r["events"]) for r in out] == [("s", 2)]
 
