@@ -10,7 +10,7 @@ from clickwise.schemas import EVENT_COLUMNS
 from clickwise.session import run_folder, use_utc
 from clickwise.sources import changes as cf
 from clickwise.sources.messages import CHANGE_TOPIC, table_glob
-from clickwise.sources.tables import read_if_exists, read_table
+from clickwise.sources.tables import latest_version, read_table, write_version
 from clickwise.streaming.sinks import read_batches, run_to_end, write_batch
 
 TABLE = "event_changes"
@@ -63,29 +63,23 @@ def change_feed_to_events(spark: SparkSession, base_dir: str, out_dir: str | Non
 def change_feed_merge(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Merge the change feed into the stored events table.
 
-    Each merge writes a new version of the table, never overwriting the
-    version it reads, and records the last log position it applied; the
-    next merge reads only later changes (a filter pushed into the scan).
-    Re-applying changes already applied changes nothing.
+    Each merge stores a new version of the table together with the last log
+    position it applied; the next merge reads only later changes (a filter
+    pushed into the scan) and returns the table as it is if there are none.
     """
     table_root = table_root or f"{run_folder(spark, 'events_table')}/table"
-    versions = read_if_exists(spark, f"{table_root}/data")
+    last = latest_version(spark, table_root)
     feed = change_feed(spark, base_dir)
-    if versions is None:
-        current, version = None, 0
-    else:
-        top = versions.agg(F.max("version")).first()[0]
-        current, version = versions.filter(F.col("version") == top).drop("version"), top + 1
-        applied = spark.read.parquet(f"{table_root}/applied/version={top}").first()[0]
-        if applied is not None:
-            feed = feed.filter(F.col("change_lsn") > F.lit(applied))
-    merged = cf.merge_changes(current, feed)
-    merged.write.mode("errorifexists").parquet(f"{table_root}/data/version={version}")
-    last = feed.agg(F.max("change_lsn").alias("applied_lsn"))
-    if current is not None:
-        last = last.select(F.coalesce("applied_lsn", F.lit(applied)).alias("applied_lsn"))
-    last.write.mode("errorifexists").parquet(f"{table_root}/applied/version={version}")
-    return spark.read.parquet(f"{table_root}/data/version={version}")
+    current = None if last is None else spark.read.parquet(f"{table_root}/{last['folder']}")
+    if last is not None and last["mark"] is not None:
+        feed = feed.filter(F.col("change_lsn") > F.lit(int(last["mark"])))
+    newest = feed.agg(F.max("change_lsn")).first()[0]
+    if newest is None and current is not None:
+        return current
+    if newest is not None:  # changes that arrive meanwhile are left to the next merge
+        feed = feed.filter(F.col("change_lsn").isNull() | (F.col("change_lsn") <= F.lit(newest)))
+    return write_version(cf.merge_changes(current, feed), table_root,
+                         None if newest is None else str(newest))
 
 
 UNWRAP_CHANGES_SQL = """SELECT change_lsn, op, after.event_time AS event_time, after.event_type AS event_type,

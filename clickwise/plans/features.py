@@ -13,7 +13,7 @@ from clickwise.schemas import FEATURE_COLUMNS
 from clickwise.session import run_folder, use_utc
 from clickwise.sources import lake
 from clickwise.sources import messages as msgs
-from clickwise.sources.tables import read_if_exists, read_table, write_table
+from clickwise.sources.tables import latest_version, read_if_exists, read_table, write_table, write_version
 from clickwise.streaming import features as fstream
 from clickwise.streaming.sinks import read_batches, run_to_end, write_batch
 
@@ -125,16 +125,9 @@ def materialize(history: DataFrame, snapshot_root: str, start: str, end: str) ->
     """Merge history rows of [start, end) into the newest snapshot version
     and store the result as the next version; never overwrites a version."""
     spark = history.sparkSession
-    versions = read_if_exists(spark, snapshot_root)
-    if versions is None:
-        current, next_version = None, 0
-    else:
-        top = versions.agg(F.max("version")).first()[0]
-        current = versions.filter(F.col("version") == top).drop("version")
-        next_version = top + 1
-    merged = features.merge_into_snapshot(current, history, start, end)
-    merged.write.mode("errorifexists").parquet(f"{snapshot_root}/version={next_version}")
-    return spark.read.parquet(f"{snapshot_root}/version={next_version}")
+    last = latest_version(spark, snapshot_root)
+    current = None if last is None else spark.read.parquet(f"{snapshot_root}/{last['folder']}")
+    return write_version(features.merge_into_snapshot(current, history, start, end), snapshot_root)
 
 
 def feature_materialization(spark: SparkSession, base_dir: str,
@@ -143,7 +136,7 @@ def feature_materialization(spark: SparkSession, base_dir: str,
     """Snapshot of rows before ``start``, then rows of [start, end) merged."""
     snapshot_root = snapshot_root or f"{run_folder(spark, 'snapshot')}/snapshot"
     history = feature_rows(spark, base_dir)
-    if read_if_exists(spark, snapshot_root) is None:
+    if latest_version(spark, snapshot_root) is None:
         materialize(history, snapshot_root, "0001-01-01 00:00:00", start)
     return materialize(history, snapshot_root, start, end)
 

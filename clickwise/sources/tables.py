@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -66,3 +68,32 @@ def literal_rows(spark: SparkSession, columns: list[tuple[str, str]],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def latest_version(spark: SparkSession, root: str) -> Row | None:
+    """The newest version listed at ``root`` (version, folder, mark), or None."""
+    listed = read_if_exists(spark, f"{root}/versions")
+    return None if listed is None else listed.orderBy(F.desc("version"), F.desc("folder")).first()
+
+
+def commit_version(spark: SparkSession, root: str, folder: str, mark: str | None = None) -> None:
+    """List ``folder``, which holds complete data, as the newest version.
+
+    ``mark`` is kept with it, such as the last log position applied.
+    """
+    last = latest_version(spark, root)
+    literal_rows(spark, [("version", "bigint"), ("folder", "string"), ("mark", "string")],
+                 [(0 if last is None else last["version"] + 1, folder, mark)]
+                 ).write.mode("append").parquet(f"{root}/versions")
+
+
+def write_version(df: DataFrame, root: str, mark: str | None = None) -> DataFrame:
+    """Store ``df`` as the next version of the table at ``root``.
+
+    Each attempt has a folder of its own and counts only once it is listed,
+    so a write that stops halfway changes nothing and blocks no later one.
+    """
+    folder = f"data/{uuid.uuid4().hex}"
+    stored = write_table(df, f"{root}/{folder}")
+    commit_version(df.sparkSession, root, folder, mark)
+    return stored

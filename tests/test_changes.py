@@ -97,3 +97,15 @@ def test_merge_applies_only_new_changes(spark, scratch):
 def test_normalized_changes_match_sql(spark, sf001, scratch):
     assert_same(cp.change_feed_to_events(spark, sf001, out_dir=scratch), sf001,
                 cp.CHANGE_FEED_TO_EVENTS_SQL)
+
+
+def test_stopped_writes_do_not_block_the_next_version(spark, scratch):
+    from clickwise.sources.tables import latest_version, write_version
+    root = f"{scratch}/versioned"
+    spark.range(9).write.parquet(f"{root}/data/unlisted")  # made up: a write that stopped before it was listed
+    assert latest_version(spark, root) is None
+    assert write_version(spark.range(1), root, "5").count() == 1
+    assert write_version(spark.range(2), root, "7").count() == 2
+    last = latest_version(spark, root)
+    assert (last["version"], last["mark"]) == (1, "7")
+    assert spark.read.parquet(f"{root}/{last['folder']}").count() == 2
