@@ -88,11 +88,15 @@ def candidates(forms: DataFrame) -> DataFrame:
 
 
 def alike(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """The pairs whose plain forms (``lines``: line_key, plain) are alike by edit distance."""
+    """The pairs whose plain forms (``lines``: line_key, plain) are alike by edit distance.
+
+    Most pairs differ in a few edits, which a narrow band of the alignment
+    shows; only the others are aligned with all edits that they may have.
+    """
     both = pairs.join(lines.toDF("a", "left"), "a").join(lines.toDF("b", "right"), "b")
     budget = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - least)).cast("int")
     return (both.withColumn("budget", budget).where(F.abs(F.length("left") - F.length("right")) <= F.col("budget"))
-            .where(F.expr("levenshtein(left, right, budget) >= 0")).select("a", "b"))
+            .where("levenshtein(left, right, least(budget, 8)) >= 0 or levenshtein(left, right, budget) >= 0").select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame, folder: str | None = None) -> DataFrame:
