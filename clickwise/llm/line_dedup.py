@@ -49,6 +49,8 @@ def sim_hashes(lines: DataFrame) -> DataFrame:
     """Lines with their ``sim_hash`` in place of their plain form.
 
     Each bit is the majority of that bit over the hashes of the line's words.
+    Words of one byte, such as the bars of table rows, don't count: they would
+    outvote the others.
     Of lines with more than 16,384 words, only the words whose hash falls in
     an accordingly small share are counted, so that no sum overflows.
     """
@@ -56,9 +58,9 @@ def sim_hashes(lines: DataFrame) -> DataFrame:
     thinned = F.when(F.size(words) < _MOST_COUNTED, words).otherwise(
         F.filter(words, lambda w: F.pmod(F.hash(w), F.ceil(F.size(words) / (_MOST_COUNTED // 2))) == 0))
     keyed = lines.select("doc_id", "text_key", "place", F.xxhash64("plain").alias("line_key"), F.explode(thinned).alias("word"))
-    hashed = keyed.select("doc_id", "text_key", "place", "line_key", F.xxhash64("word").alias("hash"))
+    hashed = keyed.select("doc_id", "text_key", "place", "line_key", F.when(F.octet_length("word") > 1, F.xxhash64("word")).alias("hash"))
     sums = [F.sum(F.shiftrightunsigned("hash", lane).bitwiseAND(F.lit(_LANE_MASK))).alias(f"sum_{lane}") for lane in range(_LANES)]
-    counts = hashed.groupBy("doc_id", "text_key", "place", "line_key").agg(F.count("*").alias("n"), *sums)
+    counts = hashed.groupBy("doc_id", "text_key", "place", "line_key").agg(F.count("hash").alias("n"), *sums).fillna(0)
 
     # In each lane, bit 14 of the sum and this offset is set if more than half of the words have the bit.
     offset = (F.lit(_MOST_COUNTED - 1) - F.floor(F.col("n") / 2)) * F.lit(_LANE_MASK)

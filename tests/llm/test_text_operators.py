@@ -54,6 +54,15 @@ def test_line_dedup_keeps_the_first_of_equal_and_of_similar_lines(spark):
     assert found[3][0] in ("", edited)  # the fingerprints may differ in too many bits
 
 
+def test_line_dedup_compares_table_rows_by_their_cells(spark):
+    rng = random.Random(5)
+    tables = [sentence(rng, 12).split() for _ in range(3)]
+    barred = [" | ".join(cells) for cells in tables]
+    texts = [*barred, f"| {barred[0]} |", "- - - - - - -", "- - - - - - -"]
+    found = dedup_lines(spark.createDataFrame([(k, t, None, None, None) for k, t in enumerate(texts)], DOCS)).collect()
+    assert {r.doc_id for r in found if r.n_removed} == {3, 5}
+
+
 def test_line_dedup_leaves_odd_texts(odd):
     assert sorted(map(repr, (r.text for r in dedup_lines(odd).collect()))) == sorted(map(repr, (r.text for r in odd.collect())))
 
