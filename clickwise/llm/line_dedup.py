@@ -54,10 +54,10 @@ def sim_hashes(lines: DataFrame) -> DataFrame:
     Of lines with more than 16,384 words, only the words whose hash falls in
     an accordingly small share are counted, so that no sum overflows.
     """
-    words = F.split("plain", " ")
-    thinned = F.when(F.size(words) < _MOST_COUNTED, words).otherwise(
-        F.filter(words, lambda w: F.pmod(F.hash(w), F.ceil(F.size(words) / (_MOST_COUNTED // 2))) == 0))
-    keyed = lines.select("doc_id", "text_key", "place", F.xxhash64("plain").alias("line_key"), F.explode(thinned).alias("word"))
+    split = lines.select("doc_id", "text_key", "place", F.xxhash64("plain").alias("line_key"), F.split("plain", " ").alias("words"))
+    thinned = F.when(F.size("words") < _MOST_COUNTED, F.col("words")).otherwise(
+        F.filter("words", lambda w: F.pmod(F.hash(w), F.ceil(F.size("words") / (_MOST_COUNTED // 2))) == 0))
+    keyed = split.select("doc_id", "text_key", "place", "line_key", F.explode(thinned).alias("word"))
     hashed = keyed.select("doc_id", "text_key", "place", "line_key", F.when(F.octet_length("word") > 1, F.xxhash64("word")).alias("hash"))
     sums = [F.sum(F.shiftrightunsigned("hash", lane).bitwiseAND(F.lit(_LANE_MASK))).alias(f"sum_{lane}") for lane in range(_LANES)]
     counts = hashed.groupBy("doc_id", "text_key", "place", "line_key").agg(F.count("hash").alias("n"), *sums).fillna(0)
@@ -72,7 +72,7 @@ def sim_hashes(lines: DataFrame) -> DataFrame:
 def candidates(forms: DataFrame) -> DataFrame:
     """Pairs (a, b) of line keys whose SimHashes agree in two of four blocks.
 
-    Among lines that share two blocks, each is paired with the lowest one and
+    Among lines that share two blocks, each is paired with the first one and
     with its neighbour in the order of the SimHash, not with all others.
     """
     quarter = [0xFFFF << (16 * k) for k in range(4)]
@@ -80,10 +80,10 @@ def candidates(forms: DataFrame) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     shared = forms.select("line_key", "sim_hash", F.posexplode(F.array(*[F.col("sim_hash").bitwiseAND(F.lit(m)) for m in signed])).alias("block", "value"))
     line = F.struct("line_key", "sim_hash")
-    lowest = shared.groupBy("block", "value").agg(F.min(line).alias("lowest"), F.count("*").alias("n")).where("n > 1").drop("n")
     near = Window.partitionBy("block", "value").orderBy("sim_hash", "line_key")
-    return (shared.join(lowest, ["block", "value"]).withColumn("previous", F.lag(line).over(near))
-            .select(F.explode(F.array("lowest", "previous")).alias("other"), "line_key", "sim_hash")
+    return (shared.select("line_key", "sim_hash", F.first(line).over(near).alias("first"), F.lag(line).over(near).alias("previous"))
+            .where("previous is not null")
+            .select(F.explode(F.array("first", "previous")).alias("other"), "line_key", "sim_hash")
             .where(F.bit_count(F.col("other.sim_hash").bitwiseXOR(F.col("sim_hash"))) <= MOST_BITS)
             .select(F.least("other.line_key", "line_key").alias("a"), F.greatest("other.line_key", "line_key").alias("b"))
             .where("a < b").distinct())
@@ -93,12 +93,14 @@ def alike(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> Data
     """The pairs whose plain forms (``lines``: line_key, plain) are alike by edit distance.
 
     Most pairs differ in a few edits, which a narrow band of the alignment
-    shows; only the others are aligned with all edits that they may have.
+    shows; the others are aligned in wider bands, up to all edits that they may
+    have.
     """
     both = pairs.join(lines.toDF("a", "left"), "a").join(lines.toDF("b", "right"), "b")
     budget = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - least)).cast("int")
     return (both.withColumn("budget", budget).where(F.abs(F.length("left") - F.length("right")) <= F.col("budget"))
-            .where("levenshtein(left, right, least(budget, 8)) >= 0 or levenshtein(left, right, budget) >= 0").select("a", "b"))
+            .where(" or ".join(f"levenshtein(left, right, {edits}) >= 0" for edits in ("least(budget, 8)", "int(budget / 3)", "budget")))
+            .select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -116,7 +118,7 @@ def repeated_lines(docs: DataFrame, folder: str | None = None) -> DataFrame:
     needed = write_table(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
                          .join(forms, "line_key").select("line_key", "first.*"), f"{folder}/needed")
     wanted = F.broadcast(needed) if needed.count() <= MOST_BROADCAST else needed
-    texts = (corpus_lines(docs).join(wanted, ["doc_id", "text_key", "place"]).select("line_key", "plain").dropDuplicates(["line_key"]))
+    texts = (corpus_lines(docs).join(wanted, ["doc_id", "text_key", "place"]).select("line_key", "plain").distinct())
     groups = components(alike(pairs, texts), folder)
     rooted = forms.join(groups, forms.line_key == groups.node, "left").select("line_key", "first", "n", F.coalesce("root", "line_key").alias("root"))
     stays = rooted.groupBy("root").agg(F.min("first").alias("stays"), F.sum("n").alias("n")).where("n > 1").drop("n")
