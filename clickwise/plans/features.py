@@ -146,16 +146,17 @@ def feature_backfill(spark: SparkSession, base_dir: str, history_path: str | Non
     """Rebuild feature rows from archived valid records as one batch.
 
     Records need a payload object and ``valid`` true. The rows replace the
-    history's ``range_name`` folder, so running the backfill twice leaves
-    one copy.
+    history's batch for ``range_name``, which lies beside those of the other
+    writers, so running the backfill twice leaves one copy.
     """
     history_path = history_path or f"{run_folder(spark, 'backfill')}/history"
     records = lake.flatten_records(lake.read_lake_objects(read_table(spark, base_dir,
                                                                      "lake_objects")))
     usable = records.filter(F.col("has_payload") & F.coalesce(F.col("valid"), F.lit(False)))
     rows = features.feature_rows(usable)
-    rows.write.mode("overwrite").parquet(f"{history_path}/backfill={range_name}")
-    return spark.read.parquet(f"{history_path}/backfill={range_name}")
+    batch = f"backfill-{range_name}"
+    write_batch(rows, history_path, batch)
+    return spark.read.parquet(f"{history_path}/batch_id={batch}")
 
 
 # Lateness allowed by the registered session job: longer than any stream

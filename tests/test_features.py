@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from clickwise.functions import timeparse
 from clickwise.operators import features
 from clickwise.plans import features as fp
 from clickwise.schemas import EVENT_SCHEMA
@@ -106,6 +108,23 @@ def test_history_append_is_replay_safe(spark, sf001, scratch):
     assert both.count() == 2 * n
 
 
+def test_backfill_shares_the_history_with_other_batches(spark, sf0001, scratch):
+    path = f"{scratch}/history"
+    stored = fp.append_feature_history(spark, sf0001, path).count()
+    filled = fp.feature_backfill(spark, sf0001, path).count()
+    assert fp.feature_backfill(spark, sf0001, path).count() == filled > 0
+    assert fp.append_feature_history(spark, sf0001, path).count() == stored + filled
+
+
+def test_time_text_must_end_where_the_time_does(spark):
+    texts = ["2024-01-02 03:04:05", "2024-01-02 03:04:05\n", "2024-01-02T03:04:05Z\n", "2024-01-02T03:04:05.123456789012Z"]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").orderBy("k")
+    found = rows.select(timeparse.parse_event_time(F.col("t")).cast("string"), timeparse.parse_feature_time(F.col("t")).cast("string"),
+                        timeparse.parse_change_time(F.col("t")).cast("string")).collect()
+    plain = "2024-01-02 03:04:05"
+    assert [tuple(r) for r in found] == [(plain, plain, None), (None,) * 3, (None,) * 3, (plain, None, f"{plain}.123456")]
+
+
 def test_materialization_is_stable(spark, sf001, scratch):
     root = f"{scratch}/snapshot"
     first = fp.feature_materialization(spark, sf001, snapshot_root=root)

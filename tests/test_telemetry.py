@@ -153,6 +153,23 @@ def test_approx_quantiles_rank_error(spark, sf001):
             assert min(abs(k - exact) for k in ranks) <= max(0.01 * len(lat), 1)
 
 
+def test_empty_histogram_has_no_quantile(spark):
+    rows = spark.createDataFrame([(0.5, [], [])], "q double, b array<double>, c array<double>")
+    assert math.isnan(rows.select(tel.histogram_quantile(rows.q, rows.b, rows.c)).first()[0])
+
+
+def test_alert_hold_of_three_days(spark):
+    start = datetime(2024, 1, 1)
+    times = [start + timedelta(hours=12 * k) for k in range(20)]
+    values = [0.0 if k == 5 else 9.0 for k in range(20)]
+    samples = spark.createDataFrame([("load", {"host_name": "a"}, t, v) for t, v in zip(times, values)],
+                                    "metric_name string, labels map<string,string>, sample_time timestamp, value double")
+    rules = spark.createDataFrame([("busy", "load", ">", 1.0, 3 * 86400, "high", "busy host")],
+                                  "rule_name string, metric_name string, comparison string, threshold double, hold_seconds int, severity string, summary string")
+    found = sorted(r.sample_time for r in tel.threshold_alerts(samples, rules).collect())
+    assert found == times[12:]  # six samples cover three days, and the quiet one is the sixth
+
+
 def test_threshold_alerts_brute_force(spark, sf001):
     got = tp.threshold_alerts(spark, sf001).toPandas()
     samples = spark.read.parquet(f"{sf001}/host_metrics.parquet").toPandas()
