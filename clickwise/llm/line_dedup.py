@@ -1,9 +1,9 @@
 """Line dedup: of lines that are alike, one stays in the whole corpus.
 
-Lines are compared in lower case, and the first line of each form is kept. Forms that differ slightly are found by their
-SimHash of 64 bits: two lines that differ in two bits at the most agree in two
-of its four blocks. Lines that share two blocks are compared by edit distance,
-and of each connected group the first line stays.
+Lines are compared in lower case, and the first line of each form is kept.
+Forms that differ slightly still share runs of a few words. Lines that share
+one are compared by edit distance, and of each connected group the first line
+stays.
 
 Everything runs as DataFrame operations. Only numbers are shuffled for each
 line; the texts of lines are fetched for the pairs to be compared alone.
@@ -11,10 +11,7 @@ line; the texts of lines are fetched for the pairs to be compared alone.
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.llm.components import components
@@ -23,18 +20,15 @@ from clickwise.sources.tables import write_table
 
 #: Shorter lines, such as headings and list marks, may repeat.
 LEAST_WORDS = 5
-#: Bits in which the SimHashes of lines to be compared may differ.
-MOST_BITS = 8
+#: Runs of words from each end of a line that are looked up.
+RUNS = 4
+#: Lines with the same run that are all compared with each other.
+TOGETHER = 16
 #: Edit similarity from which two lines are alike.
 SIMILARITY = 0.9
 #: Lines to be compared whose places are sent to all tasks; beyond, texts are shuffled to them.
 MOST_BROADCAST = 2_000_000
 
-#: A 64-bit hash adds to 16 sums, each of which counts four of its bits in lanes of 16 bits.
-_LANES = 16
-_LANE_MASK = 0x0001_0001_0001_0001
-_MOST_COUNTED = 1 << 14
-
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
     """Every line of ``LEAST_WORDS`` words or more: doc_id, text_key, place, plain.
@@ -45,48 +39,39 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.length("plain") - F.length(F.replace("plain", F.lit(" "))) >= LEAST_WORDS - 1)
 
 
-def sim_hashes(lines: DataFrame) -> DataFrame:
-    """Lines with their ``sim_hash`` in place of their plain form.
+def runs(lines: DataFrame) -> DataFrame:
+    """Lines with the hashes of some ``runs`` of their words in place of their plain form.
 
-    Each bit is the majority of that bit over the hashes of the line's words.
-    Words of one byte, such as the bars of table rows, don't count: they would
-    outvote the others.
-    Of lines with more than 16,384 words, only the words whose hash falls in
-    an accordingly small share are counted, so that no sum overflows.
+    Up to four runs from the line's start and as many from its end, which don't
+    overlap: a changed word alters one of them at the most, and an added word
+    those on its side. Two more begin at the words with the lowest and the
+    highest hash, wherever they are. Words of one byte, such as the bars of
+    table rows, don't count.
     """
-    split = lines.select("doc_id", "text_key", "place", F.xxhash64("plain").alias("line_key"), F.split("plain", " ").alias("words"))
-    thinned = F.when(F.size("words") < _MOST_COUNTED, F.col("words")).otherwise(
-        F.filter("words", lambda w: F.pmod(F.hash(w), F.ceil(F.size("words") / (_MOST_COUNTED // 2))) == 0))
-    keyed = split.select("doc_id", "text_key", "place", "line_key", F.explode(thinned).alias("word"))
-    hashed = keyed.select("doc_id", "text_key", "place", "line_key", F.when(F.octet_length("word") > 1, F.xxhash64("word")).alias("hash"))
-    sums = [F.sum(F.shiftrightunsigned("hash", lane).bitwiseAND(F.lit(_LANE_MASK))).alias(f"sum_{lane}") for lane in range(_LANES)]
-    counts = hashed.groupBy("doc_id", "text_key", "place", "line_key").agg(F.count("hash").alias("n"), *sums).fillna(0)
-
-    # In each lane, bit 14 of the sum and this offset is set if more than half of the words have the bit.
-    offset = (F.lit(_MOST_COUNTED - 1) - F.floor(F.col("n") / 2)) * F.lit(_LANE_MASK)
-    bits = [F.shiftleft(F.shiftrightunsigned(F.col(f"sum_{lane}") + F.col("offset"), 14).bitwiseAND(F.lit(_LANE_MASK)), lane)
-            for lane in range(_LANES)]
-    return counts.withColumn("offset", offset).select("doc_id", "text_key", "place", "line_key", reduce(Column.bitwiseOR, bits).alias("sim_hash"))
-
-
-def candidates(forms: DataFrame) -> DataFrame:
-    """Pairs (a, b) of line keys whose SimHashes agree in two of four blocks.
-
-    Among lines that share two blocks, each is paired with the first one and
-    with its neighbour in the order of the SimHash, not with all others.
+    words = F.filter(F.split("plain", " "), lambda w: F.octet_length(w) > 1)
+    hashed = lines.select("doc_id", "text_key", "place", F.xxhash64("plain").alias("line_key"), F.length("plain").alias("length"),
+                          F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+    n = F.size("words")
+    size = F.when(n < 12, 2).when(n < 32, 3).otherwise(4)
+    sized = hashed.withColumn("size", size).withColumn("each", F.floor(n / (2 * size)))
+    run = lambda side, k, start: F.when(F.col("each") > k, F.xxhash64(F.lit(side), F.lit(k), F.slice("words", start, F.col("size"))))
+    ends = [run(side, k, k * F.col("size") + 1 if side > 0 else -(k + 1) * F.col("size")) for side in (1, -1) for k in range(RUNS)]
+    anchored = [F.when(n > 2, F.xxhash64(F.slice("words", F.array_position("words", word("words")).cast("int"), 3))) for word in (F.array_min, F.array_max)]
+    return sized.select("doc_id", "text_key", "place", "line_key", "length", F.array_compact(F.array(*ends, *anchored)).alias("runs"))
+
+
+def candidates(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of line keys that share a run and are about as long.
+
+    Up to ``TOGETHER`` lines with the same run are all compared. Of more, each
+    is compared with as many neighbours in the order of their lengths.
     """
-    quarter = [0xFFFF << (16 * k) for k in range(4)]
-    masks = [quarter[i] | quarter[j] for i, j in combinations(range(4), 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    shared = forms.select("line_key", "sim_hash", F.posexplode(F.array(*[F.col("sim_hash").bitwiseAND(F.lit(m)) for m in signed])).alias("block", "value"))
-    line = F.struct("line_key", "sim_hash")
-    near = Window.partitionBy("block", "value").orderBy("sim_hash", "line_key")
-    return (shared.select("line_key", "sim_hash", F.first(line).over(near).alias("first"), F.lag(line).over(near).alias("previous"))
-            .where("previous is not null")
-            .select(F.explode(F.array("first", "previous")).alias("other"), "line_key", "sim_hash")
-            .where(F.bit_count(F.col("other.sim_hash").bitwiseXOR(F.col("sim_hash"))) <= MOST_BITS)
-            .select(F.least("other.line_key", "line_key").alias("a"), F.greatest("other.line_key", "line_key").alias("b"))
-            .where("a < b").distinct())
+    shared = lines.select("line_key", "length", F.explode("runs").alias("run")).distinct()
+    near = Window.partitionBy("run").orderBy("length", "line_key").rowsBetween(1 - TOGETHER, -1)
+    return (shared.select("line_key", "length", F.collect_list(F.struct("line_key", "length")).over(near).alias("others"))
+            .select("line_key", "length", F.explode("others").alias("other"))
+            .where(F.col("length") - F.col("other.length") <= F.col("length") * (1 - SIMILARITY))
+            .select(F.least("other.line_key", "line_key").alias("a"), F.greatest("other.line_key", "line_key").alias("b")).distinct())
 
 
 def alike(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -111,10 +96,10 @@ def repeated_lines(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """
     folder = folder or run_folder(docs.sparkSession, "line_dedup")
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    lines = write_table(sim_hashes(corpus_lines(docs)), f"{folder}/lines")
+    lines = write_table(runs(corpus_lines(docs)), f"{folder}/lines")
     first = F.min(F.struct("doc_id", "text_key", "place")).alias("first")
-    forms = write_table(lines.groupBy("line_key").agg(first, F.count("*").alias("n"), F.first("sim_hash").alias("sim_hash")), f"{folder}/forms")
-    pairs = write_table(candidates(forms), f"{folder}/pairs")
+    forms = write_table(lines.groupBy("line_key").agg(first, F.count("*").alias("n")), f"{folder}/forms")
+    pairs = write_table(candidates(lines), f"{folder}/pairs")
     needed = write_table(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
                          .join(forms, "line_key").select("line_key", "first.*"), f"{folder}/needed")
     wanted = F.broadcast(needed) if needed.count() <= MOST_BROADCAST else needed

@@ -51,7 +51,21 @@ def test_line_dedup_keeps_the_first_of_equal_and_of_similar_lines(spark):
     rows = [(1, f"{shared}\nshort line", None, None, None), (2, f"{other}\n{shared.upper()}\nshort line", None, None, None), (3, edited, None, None, None)]
     found = {r.doc_id: (r.text, r.n_removed) for r in dedup_lines(spark.createDataFrame(rows, DOCS)).collect()}
     assert found[1] == (f"{shared}\nshort line", 0) and found[2] == (f"{other}\nshort line", 1)
-    assert found[3][0] in ("", edited)  # the fingerprints may differ in too many bits
+    assert found[3][0] == ""
+
+
+def test_line_dedup_finds_lines_with_changed_words(spark):
+    rng = random.Random(8)
+    lines = [sentence(rng, rng.randint(8, 60)).split() for _ in range(300)]
+    changed = []
+    for words in lines:
+        at = rng.sample(range(len(words)), 1 + len(words) // 20)
+        changed.append([w[:-1] + "#" if k in at else w for k, w in enumerate(words)])
+    texts = [" ".join(words) for words in lines + changed]
+    pairs = spark.createDataFrame(list(zip(texts, texts[300:])), "a string, b string")
+    alike = pairs.where("levenshtein(a, b) <= floor(greatest(length(a), length(b)) * 0.1)").count()
+    removed = dedup_lines(spark.createDataFrame([(k, t, None, None, None) for k, t in enumerate(texts)], DOCS)).where("n_removed > 0").count()
+    assert alike > 250 and 0.9 * alike <= removed <= alike
 
 
 def test_line_dedup_compares_table_rows_by_their_cells(spark):
