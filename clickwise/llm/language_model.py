@@ -174,7 +174,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str | None = None
         data, at = utf8(texts)
         found, n = find_words(data, at), len(texts)
         keys, first, each = np.unique(spans_hash(data, found.starts, found.ends, FOLDED), return_index=True, return_inverse=True)
-        made = np.exp(lattice.words(data, found.starts[first], found.ends[first])) * unseen
+        made = lattice.words(data, found.starts[first], found.ends[first]) + np.log(unseen)  # a logarithm: long words have tiny shares
         count = np.zeros(len(keys))
         if len(top_keys):
             place = np.minimum(np.searchsorted(top_keys, keys), len(top_keys) - 1)
@@ -184,7 +184,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str | None = None
         rest = np.flatnonzero(~frequent)
         cuts = pa.array(np.searchsorted(rest, found.at).astype(np.int32))
         return [found.counts + 1, add(np.ones(len(keys))).astype(np.int64), add(np.log10(count + 1)),
-                add(np.log10(np.maximum(count + made, 1e-300))), pa.ListArray.from_arrays(cuts, pa.array(keys[each][rest].view(np.int64))),
+                add(np.log10(np.maximum(count, 1) + np.exp(made))), pa.ListArray.from_arrays(cuts, pa.array(keys[each][rest].view(np.int64))),
                 pa.ListArray.from_arrays(cuts, pa.array(made[each][rest]))]
 
     scored = write_table(map_texts(docs, ["doc_id", "training"], "n_tokens long, known long, base double, own double, rest array<long>, made array<double>", score)
@@ -192,7 +192,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str | None = None
     rare = scored.select("row", F.explode(F.arrays_zip("rest", "made")).alias("x")).select("row", F.col("x.rest").alias("key"), "x.made")
     counted = rare.join(words.where(F.col("n") < lowest).select("key", "n"), "key", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     sums = counted.groupBy("row").agg(F.sum((F.col("n") > 0).cast("long")).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"),
-                                      F.sum(F.log10(F.greatest(F.col("n") + F.col("made"), F.lit(1e-300)))).alias("more_own"))
+                                      F.sum(F.when(F.col("n") > 0, F.log10(F.col("n") + F.exp("made"))).otherwise(F.col("made") / float(np.log(10)))).alias("more_own"))
     end = float(np.log10(ends + 1.0))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return scored.join(sums, "row", "left").select(
