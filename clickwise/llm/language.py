@@ -62,16 +62,27 @@ class LanguageModel:
 
 
 def fit_language(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from up to about ``sample`` of the rows with a text with letters and a ``lang``."""
+    """Learn from up to ``sample`` of the documents with letters and a ``lang``, as many of each language.
+
+    Each language has one document at least. They are drawn by a hash of id
+    and text, so copies of a text are drawn like others, and repeated rows once.
+    """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    share = min(1.0, sample / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    known = known.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).toPandas()
+    each = max(1, sample // max(1, len(sizes)))
+    # Somewhat more than needed are drawn, since the sizes are estimates.
+    share = F.least(F.lit(1.0), F.lit(1.3 * each + 30) / F.col("n"))
+    shares = docs.sparkSession.createDataFrame(sizes, "lang string, n long").select("lang", share.alias("share"))
+    drawn = (known.join(F.broadcast(shares), "lang").where(F.shiftrightunsigned("draw", 11) < F.col("share") * float(1 << 53))
+             .dropDuplicates(["lang", "draw"]))
 
     def pack(texts: pa.Array, _: pa.RecordBatch) -> list:
         data, at = utf8(texts)
         return [pa.array([np.packbits(presence(data[a:b], np.array([0, b - a]))).tobytes() for a, b in zip(at, at[1:])], pa.binary())]
 
-    rows = map_texts(drawn, ["lang"], "found binary", pack).toPandas().sort_values(["lang", "found"], kind="stable")
+    rows = map_texts(drawn, ["lang", "draw"], "found binary", pack).toPandas().sort_values(["lang", "draw"])
+    rows = rows.groupby("lang").head(each).sort_values(["lang", "found"], kind="stable")
     languages = sorted(rows.lang.unique())
     if not languages:
         return LanguageModel([], np.zeros((0, 1 << CELL_BITS), np.float32), np.zeros((0, 0), np.float32))
