@@ -11,10 +11,11 @@ line; the texts of lines are fetched for the pairs to be compared alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.components import components
+from clickwise.llm.groups import grouped_pairs
 from clickwise.session import run_folder
 from clickwise.sources.tables import write_table
 
@@ -22,8 +23,8 @@ from clickwise.sources.tables import write_table
 LEAST_WORDS = 5
 #: Runs of words from each end of a line that are looked up.
 RUNS = 4
-#: Lines with the same run that are all compared with each other.
-TOGETHER = 16
+#: Words of a line by which larger groups are divided.
+MARKS = 5
 #: Edit similarity from which two lines are alike.
 SIMILARITY = 0.9
 #: Lines to be compared whose places are sent to all tasks; beyond, texts are shuffled to them.
@@ -47,6 +48,8 @@ def runs(lines: DataFrame) -> DataFrame:
     those on its side. Two more begin at the words with the lowest and the
     highest hash, wherever they are. Words of one byte, such as the bars of
     table rows, don't count.
+    ``marks`` are the lowest hashes of the line's words, most of which alike
+    lines share.
     """
     words = F.filter(F.split("plain", " "), lambda w: F.octet_length(w) > 1)
     hashed = lines.select("doc_id", "text_key", "place", F.xxhash64("plain").alias("line_key"), F.length("plain").alias("length"),
@@ -57,21 +60,18 @@ def runs(lines: DataFrame) -> DataFrame:
     run = lambda side, k, start: F.when(F.col("each") > k, F.xxhash64(F.lit(side), F.lit(k), F.slice("words", start, F.col("size"))))
     ends = [run(side, k, k * F.col("size") + 1 if side > 0 else -(k + 1) * F.col("size")) for side in (1, -1) for k in range(RUNS)]
     anchored = [F.when(n > 2, F.xxhash64(F.slice("words", F.array_position("words", word("words")).cast("int"), 3))) for word in (F.array_min, F.array_max)]
-    return sized.select("doc_id", "text_key", "place", "line_key", "length", F.array_compact(F.array(*ends, *anchored)).alias("runs"))
+    return sized.select("doc_id", "text_key", "place", "line_key", "length", F.array_compact(F.array(*ends, *anchored)).alias("runs"),
+                        F.slice(F.array_sort(F.array_distinct("words")), 1, MARKS).alias("marks"))
 
 
-def candidates(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of line keys that share a run and are about as long.
-
-    Up to ``TOGETHER`` lines with the same run are all compared. Of more, each
-    is compared with as many neighbours in the order of their lengths.
-    """
-    shared = lines.select("line_key", "length", F.explode("runs").alias("run")).distinct()
-    near = Window.partitionBy("run").orderBy("length", "line_key").rowsBetween(1 - TOGETHER, -1)
-    return (shared.select("line_key", "length", F.collect_list(F.struct("line_key", "length")).over(near).alias("others"))
-            .select("line_key", "length", F.explode("others").alias("other"))
-            .where(F.col("length") - F.col("other.length") <= F.col("length") * (1 - SIMILARITY))
-            .select(F.least("other.line_key", "line_key").alias("a"), F.greatest("other.line_key", "line_key").alias("b")).distinct())
+def candidates(lines: DataFrame, folder: str) -> DataFrame:
+    """Pairs (a, b) of line keys that share a run and are about as long."""
+    lines = lines.withColumnRenamed("line_key", "id")
+    members = lines.select("length", "id", F.explode("runs").alias("key")).distinct()
+    pairs = grouped_pairs(members, lines.select("id", "marks").distinct(), F.struct("length", "id"), folder)
+    longer = F.greatest("item.length", "other.length")
+    return (pairs.where(F.abs(F.col("item.length") - F.col("other.length")) <= longer * (1 - SIMILARITY))
+            .select(F.least("item.id", "other.id").alias("a"), F.greatest("item.id", "other.id").alias("b")).distinct())
 
 
 def alike(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -99,7 +99,7 @@ def repeated_lines(docs: DataFrame, folder: str | None = None) -> DataFrame:
     lines = write_table(runs(corpus_lines(docs)), f"{folder}/lines")
     first = F.min(F.struct("doc_id", "text_key", "place")).alias("first")
     forms = write_table(lines.groupBy("line_key").agg(first, F.count("*").alias("n")), f"{folder}/forms")
-    pairs = write_table(candidates(lines), f"{folder}/pairs")
+    pairs = write_table(candidates(lines, folder), f"{folder}/pairs")
     needed = write_table(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
                          .join(forms, "line_key").select("line_key", "first.*"), f"{folder}/needed")
     wanted = F.broadcast(needed) if needed.count() <= MOST_BROADCAST else needed

@@ -68,6 +68,16 @@ def test_line_dedup_finds_lines_with_changed_words(spark):
     assert alike > 250 and 0.9 * alike <= removed <= alike
 
 
+def test_line_dedup_finds_alike_lines_among_many_with_the_same_start(spark):
+    rng = random.Random(9)
+    start = sentence(rng, 10)
+    lines = [f"{start} {sentence(rng, 20)}" for _ in range(2000)]
+    changed = [" ".join(w[:-1] + "#" if k in (10, 19, 22, 25, 28) else w for k, w in enumerate(line.split())) for line in lines[:100]]
+    rows = [(k, t, None, None, None) for k, t in enumerate(lines + changed)]
+    removed = {r.doc_id for r in dedup_lines(spark.createDataFrame(rows, DOCS)).where("n_removed > 0").collect()}
+    assert removed <= set(range(2000, 2100)) and len(removed) >= 90
+
+
 def test_line_dedup_compares_table_rows_by_their_cells(spark):
     rng = random.Random(5)
     tables = [sentence(rng, 12).split() for _ in range(3)]
