@@ -14,6 +14,8 @@ from clickwise.llm.near_duplicates import near_duplicates as find_near_duplicate
 from clickwise.llm.quality import fit_quality, quality_rules as judge_quality
 from clickwise.llm.sharding import assign_shards
 from clickwise.llm.toxicity import fit_toxicity, score_toxicity
+from clickwise.llm.web_archive import read_archive, write_archive
+from clickwise.session import run_folder
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -82,3 +84,12 @@ def language_id(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents")
     found = identify_language(docs, fit_language(docs.where(remainder(5) != 0)))
     return found.withColumn("held_out", F.coalesce(remainder(5) == 0, F.lit(False)))
+
+
+def web_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload's size and digest, and which page has the payload."""
+    path = f"{run_folder(spark, 'web_archive')}/archive"
+    pages = table(spark, base_dir, "pages")
+    write_archive(pages.select(F.col("page_id").alias("id"), F.col("url").alias("uri"), F.encode("html", "UTF-8").alias("payload")), path)
+    return read_archive(spark, path).select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                            F.col("refers_to").cast("long").alias("refers_to"))

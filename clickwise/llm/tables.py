@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from clickwise.llm.textarrays import pieces
 
 
-def run_on_batches(docs: DataFrame, run: Callable, schema: T.StructType) -> DataFrame:
+def run_on_batches(docs: DataFrame, run: Callable, schema: T.StructType | str) -> DataFrame:
     """``mapInArrow`` whose tasks also look for this package where the driver has it.
 
     On a cluster without that folder, the package comes with the job as usual.
