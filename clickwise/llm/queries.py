@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.llm.alignment import align_tokens
 from clickwise.llm.bpe import decode_tokens, encode_texts
 from clickwise.llm.decontamination import find_passages
 from clickwise.llm.language import fit_language, identify_language
@@ -93,3 +94,8 @@ def web_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     write_archive(pages.select(F.col("page_id").alias("id"), F.col("url").alias("uri"), F.encode("html", "UTF-8").alias("payload")), path)
     return read_archive(spark, path).select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                                             F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return align_tokens(table(spark, base_dir, "documents"))
