@@ -21,7 +21,8 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,10 @@ from clickwise.llm.tables import map_texts, run_on_batches
 from clickwise.session import run_folder
 from clickwise.sources.tables import write_table
 
-#: Longer texts are encoded in parts of about this many characters.
-PART_CHARS = 200_000
+#: Parts of texts that a task remembers, and how long they are at the most; others are aligned anew each time.
+REMEMBERED, REMEMBERED_CHARS = 250_000, 40
+
+_CUT = re.compile(r" (?<=\S )(?=[^\W\d_])")
 
 _ENCODED = "n_a long, n_b long, n_groups long, groups_sha256 string, same array<int>, pairs array<long>"
 
@@ -49,17 +52,12 @@ def byte_of() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
-def parts_of(text: str, size: int = PART_CHARS) -> list[str]:
-    """Cut a long text at spaces between letters, which both tokenizers put at the start of a token.
+def parts_of(text: str) -> list[str]:
+    """Cut a text at single spaces before letters, where a token begins in both tokenizers.
 
     The space itself goes, as each part is encoded with one before it.
     """
-    parts, start = [], 0
-    between = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
-    while len(text) - start > size and (cut := between.search(text, start + size)):
-        parts.append(text[start:cut.start()])
-        start = cut.end()
-    return [*parts, text[start:]]
+    return _CUT.split(text) if text else []
 
 
 class TokenPair:
@@ -79,7 +77,7 @@ class TokenPair:
                   for piece in (second.id_to_piece(k) for k in range(second.get_piece_size()))]
         # Of several ids with the same bytes (a letter and its byte), the piece is the usual one and comes last.
         ids = {token: k for k, token in enumerate(self.b)}
-        self.same = np.array([ids.get(token, -1) for token in self.a])
+        self.same = [ids.get(token, -1) for token in self.a]
 
     def load(self) -> tuple:
         from sentencepiece import SentencePieceProcessor
@@ -91,56 +89,67 @@ class TokenPair:
         return first, SentencePieceProcessor(model_proto=self.pieces)
 
 
+class Part(NamedTuple):
+    """The aligned tokens of a part of a text."""
+
+    n_a: int
+    n_b: int
+    groups: str
+    same: list[int]
+    pairs: list[int]
+
+
 class Aligner:
-    """Encodes and aligns many texts at once."""
+    """Encodes and aligns texts part by part; the parts of many texts are the same words."""
 
     def __init__(self, pair: TokenPair):
         self.pair = pair
         self.first, self.second = pair.load()
-        self.lengths = [np.array([len(t) for t in side]) for side in (pair.a, pair.b)]
-        #: Each id as text with what follows it: first ids within a group and at its end, then the same for second ids.
-        self.words = np.array([f"{k}{end}" for n, ends in ((len(pair.a), ",|"), (len(pair.b), ",;")) for k in range(n) for end in ends], object)
-
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Both token lists of each text; none where the tokens' bytes are not the text's."""
-        parts = [parts_of(t) if t else [] for t in texts]
-        flat = list(chain.from_iterable(parts))
-        first = iter(e.ids for e in self.first.encode_batch_fast([" " + p for p in flat], add_special_tokens=False))
-        second = iter(self.second.encode(flat, num_threads=1))
-        found = []
-        for text, own in zip(texts, parts):
-            a, b = (list(chain.from_iterable(next(side) for _ in own)) for side in (first, second))
-            data = b" " + text.encode() if text else b""
-            right = all(b"".join(map(table.__getitem__, ids)) == data for table, ids in ((self.pair.a, a), (self.pair.b, b)))
-            found.append((a, b) if right else ([], []))
-        return found
+        self.known: dict[str, Part | None] = {}
+
+    def align(self, text: str, a: list[int], b: list[int]) -> Part | None:
+        """Group the tokens of ``text``, which has a space before it; None if they don't have its bytes."""
+        a_bytes, b_bytes = [self.pair.a[k] for k in a], [self.pair.b[k] for k in b]
+        if not b"".join(a_bytes) == b"".join(b_bytes) == b" " + text.encode():
+            return None
+        ends_b = {end: k for k, end in enumerate(accumulate(map(len, b_bytes)), 1)}
+        groups, same, pairs, from_a, from_b = [], [], [], 0, 0
+        for to_a, end in enumerate(accumulate(map(len, a_bytes)), 1):
+            to_b = ends_b.get(end)
+            if to_b is None:
+                continue
+            left, right = a[to_a - 1], b[to_b - 1]
+            if to_a - from_a == to_b - from_b == 1 and self.pair.same[left] == right:
+                same.append(left)
+                groups.append(f"{left}|{right}")
+            else:
+                pairs.append(left * len(self.pair.b) + right)
+                groups.append(f"{','.join(map(str, a[from_a:to_a]))}|{','.join(map(str, b[from_b:to_b]))}")
+            from_a, from_b = to_a, to_b
+        return Part(len(a), len(b), ";".join(groups), same, pairs)
 
     def __call__(self, texts: pa.Array, _: pa.RecordBatch) -> list:
         """The columns of ``_ENCODED``."""
-        encoded = self.encode(texts.fill_null("").to_pylist())
-        a, b = (np.fromiter(chain.from_iterable(pair[k] for pair in encoded), np.int64) for k in (0, 1))
-        a_at, b_at = (np.concatenate([[0], np.cumsum([len(pair[k]) for pair in encoded])]) for k in (0, 1))
-        ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
-        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)  # of each group
-        size_a, size_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
-        left, right = a[last_a], b[last_b]
-        plain = (size_a == 1) & (size_b == 1) & (self.pair.same[left] == right)
-        group_at = np.searchsorted(last_a, a_at)
-
-        order = np.empty(len(a) + len(b), np.int64)  # the tokens of each group, first a then b
-        for ids, last, sizes, shift, base in ((a, last_a, size_a, last_b - size_b + 1, 0), (b, last_b, size_b, last_a + 1, 2 * len(self.pair.a))):
-            at_end = np.zeros(len(ids), np.int64)
-            at_end[last] = 1
-            order[np.arange(len(ids)) + np.repeat(shift, sizes)] = base + 2 * ids + at_end
-        cuts = a_at + b_at
-        digests = [hashlib.sha256("".join(self.words[order[i:j]])[:-1].encode()).hexdigest() if j > i else "" for i, j in zip(cuts[:-1], cuts[1:])]
-
-        def lists(values: np.ndarray, flags: np.ndarray, kind: type) -> pa.Array:
-            at = np.concatenate([[0], np.cumsum(flags)])[group_at]
-            return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values[flags].astype(kind)))
-
-        return [np.diff(a_at), np.diff(b_at), np.diff(group_at), digests, lists(left, plain, np.int32),
-                lists(left * len(self.pair.b) + right, ~plain, np.int64)]
+        parts = [parts_of(text) for text in texts.fill_null("").to_pylist()]
+        new = list({part for own in parts for part in own if part not in self.known})
+        first = self.first.encode_batch_fast([" " + part for part in new], add_special_tokens=False)
+        here = {part: self.align(part, a.ids, b) for part, a, b in zip(new, first, self.second.encode(new, num_threads=1))}
+        if len(self.known) < REMEMBERED:
+            self.known.update((part, found) for part, found in here.items() if len(part) < REMEMBERED_CHARS)
+        rows = []
+        for own in parts:
+            found = [self.known[part] if part in self.known else here[part] for part in own]
+            n_a, n_b, groups, same, pairs = zip(*found) if found and None not in found else ((),) * 5
+            digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
+            same, pairs = ([*chain.from_iterable(x)] for x in (same, pairs))
+            rows.append((sum(n_a), sum(n_b), len(same) + len(pairs), digest, same, pairs))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int64()))
+        return [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+
+
+def same_links(pair: TokenPair) -> np.ndarray:
+    """For each first id, its link with the second id that has the same bytes."""
+    return np.arange(len(pair.a)) * len(pair.b) + np.array(pair.same)
 
 
 def link_counts(encoded: DataFrame, pair: TokenPair) -> DataFrame:
@@ -151,7 +160,7 @@ def link_counts(encoded: DataFrame, pair: TokenPair) -> DataFrame:
         for batch in batches:
             total += np.bincount(batch.column("same").flatten().to_numpy(), minlength=len(total))
         found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found * len(pair.b) + pair.same[found]), pa.array(total[found])], names=["link", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(same_links(pair)[found]), pa.array(total[found])], names=["link", "n"])
 
     plain = run_on_batches(encoded.select("same"), count, "link long, n long")
     others = encoded.select(F.explode("pairs").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
@@ -185,7 +194,7 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | N
     most = np.zeros(len(pair.b), np.int64)
     np.maximum.at(most, links % len(pair.b), n)
     best = n == most[links % len(pair.b)]
-    same = pair.same.astype(np.int64) + np.arange(len(pair.a)) * len(pair.b)
+    same = same_links(pair)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

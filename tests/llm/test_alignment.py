@@ -8,7 +8,6 @@ from collections import Counter
 import sentencepiece
 from tokenizers import Tokenizer
 
-from clickwise.llm import alignment
 from clickwise.llm.alignment import align_tokens, byte_of, parts_of
 
 #: Odd texts: none, empty, blanks, control strings, characters that a tokenizer rewrites, bytes without a piece.
@@ -72,13 +71,16 @@ def test_alignment_equals_the_plain_version(spark):
         assert found[k] == row, texts[k]
 
 
-def test_long_texts_are_cut_where_no_token_crosses(spark, monkeypatch):
-    texts = [" ".join(invented_texts()), "no space " + "x" * 500, "1 2 3 4 5 " * 30]
-    assert all(" ".join(parts_of(t, 50)) == t for t in texts) and len(parts_of(texts[0], 50)) > 10
-    aligner = alignment.Aligner(alignment.TokenPair(*(os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))))
-    whole = aligner.encode(texts)
-    monkeypatch.setattr(alignment, "parts_of", lambda text: parts_of(text, 50))
-    assert aligner.encode(texts) == whole
+def test_texts_are_cut_where_no_token_crosses():
+    texts = [" ".join(invented_texts()), " no  space " + "x" * 500, "1 2 a 3 4b 5 c\td e\x1c f\u2003g .h ' s 's 't ve" * 3]
+    folder = os.environ["TOKENIZER_DIR"]
+    first = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    second = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+    for text in texts:
+        parts = parts_of(text)
+        assert " ".join(parts) == text and len(parts) > 1
+        assert [k for p in parts for k in first.encode(" " + p).ids] == first.encode(" " + text).ids
+        assert [k for p in parts for k in second.encode(p)] == second.encode(text)
 
 
 def test_an_empty_table_and_rows_without_ids(spark):
