@@ -184,16 +184,15 @@ def stored_facts_for(stored: DataFrame | None, batch: DataFrame) -> DataFrame |
     """The stored facts a batch can collide with: those of the batch's dates.
 
     A record hash fixes the raw event time and so the event date; facts of
-    other dates cannot share a key. The semi-join on the partition column
-    lets Spark prune the date partitions of the stored table, so an hourly
-    load reads a few days of facts instead of the whole table. Facts with
-    no date live in their own partition and are always compared.
+    other dates cannot share a key. The dates, a few for an hourly load, are
+    looked up first and given as values, so that only their partitions of the
+    stored table are read. Facts with no date live in their own partition.
     """
     if stored is None:
         return None
-    dates = batch.select("event_date").distinct()
-    return (stored.join(dates, "event_date", "left_semi")
-            .unionByName(stored.filter(F.col("event_date").isNull())))
+    dates = [row.event_date for row in batch.select("event_date").distinct().collect()]
+    same = F.col("event_date").isin([date for date in dates if date is not None])
+    return stored.filter(same | F.col("event_date").isNull() if None in dates else same)
 
 
 def load_star(silver_table: DataFrame, out_dir: str) -> dict[str, DataFrame]:

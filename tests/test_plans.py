@@ -20,7 +20,7 @@ JOBS = [
     warehouse.category_performance, warehouse.category_unique_users_approx,
     warehouse.orphan_facts, warehouse.row_count_gate, warehouse.batch_run_alerts,
     messages.validate_envelopes, messages.dead_letter_messages,
-    messages.invalid_reason_counts, messages.invalid_event_alerts, messages.union_topics,
+    messages.invalid_reason_counts, messages.batch_alerts, messages.union_topics,
     messages.events_to_envelopes,
     features.feature_time_parse, features.weekday_label, features.session_activity_count,
     features.feature_rows, features.latest_features, features.training_set,
