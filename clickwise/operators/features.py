@@ -91,14 +91,15 @@ def recency_rank() -> Column:
         F.col("event_weekday").alias("r8"))
 
 
-def _ranked(history: DataFrame) -> Column:
+def ranked(history: DataFrame) -> Column:
+    """A feature row as a struct; the least one of a key is its current row."""
     payload = [F.col(c) for c in FEATURE_COLUMNS if c not in KEYS]
     return F.struct(recency_rank().alias("rank"), *payload)
 
 
 def latest_features(history: DataFrame) -> DataFrame:
     """One current feature row per (user_id, product_id)."""
-    best = history.groupBy(*KEYS).agg(F.min(_ranked(history)).alias("b"))
+    best = history.groupBy(*KEYS).agg(F.min(ranked(history)).alias("b"))
     return best.select(*KEYS, *[F.col(f"b.{c}").alias(c) for c in FEATURE_COLUMNS
                                 if c not in KEYS])
 
@@ -139,7 +140,7 @@ def features_as_of(requests: DataFrame, history: DataFrame,
     """
     if ttl_seconds > FEATURE_TTL_SECONDS:
         raise ValueError("the day split supports a time to live of at most one day")
-    best = _ranked(history)
+    best = ranked(history)
     hist = history.select(*KEYS, F.to_date("event_timestamp").alias("day"),
                           F.col("event_timestamp").alias("t"), F.lit(0).alias("kind"),
                           F.lit(None).cast("bigint").alias("request_id"), best.alias("best"))

@@ -149,10 +149,17 @@ def train(encoded: DataFrame, params: dict | None = None, seed: int = 42,
 
 
 def predict(model: PipelineModel, encoded: DataFrame) -> DataFrame:
-    """Add ``prob``, the predicted purchase probability."""
-    scored = model.transform(encoded)
-    return scored.withColumn("prob", vector_to_array(F.col("probability"))[1]).drop(
-        FEATURE_VECTOR, "rawPrediction", "probability", "prediction")
+    """Add ``prob``, the predicted purchase probability.
+
+    MLlib scales all trees but the first by the step size. It counts for the
+    first one too here, so that a small step stays close to even odds.
+    """
+    booster = model.stages[-1]
+    first = booster.trees[0].setFeaturesCol(FEATURE_VECTOR).setPredictionCol("_first")
+    scored = first.transform(model.transform(encoded))
+    margin = vector_to_array("rawPrediction")[1] - (1 - booster.getStepSize()) * F.col("_first")
+    return scored.withColumn("prob", 1 / (1 + F.exp(-2 * margin))).drop(
+        FEATURE_VECTOR, "rawPrediction", "probability", "prediction", "_first")
 
 
 def evaluate(scored: DataFrame, label: str = LABEL, prob: str = "prob") -> DataFrame:

@@ -13,8 +13,9 @@ from clickwise.schemas import FEATURE_COLUMNS
 from clickwise.session import run_folder, use_utc
 from clickwise.sources import lake
 from clickwise.sources import messages as msgs
-from clickwise.sources.tables import latest_version, read_if_exists, read_table, write_table, write_version
+from clickwise.sources.tables import latest_version, read_table, write_table, write_version
 from clickwise.streaming import features as fstream
+from clickwise.streaming.online import OnlineStore, start_upkeep
 from clickwise.streaming.sinks import read_batches, run_to_end, write_batch
 
 # Default range of the snapshot refresh job.
@@ -159,26 +160,48 @@ def feature_backfill(spark: SparkSession, base_dir: str, history_path: str | Non
     return spark.read.parquet(f"{history_path}/batch_id={batch}")
 
 
-# Lateness allowed by the registered session job: longer than any stream
-# span, so no event counts as late.
-UNBOUNDED_LATENESS = "36500 days"
+#: The session that closes the others when a stream ends; it is never returned.
+END_OF_INPUT = "\x00end"
 
 
-def session_activity_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                            lateness: str = UNBOUNDED_LATENESS) -> DataFrame:
-    """Session windows (24-hour gap) of valid raw-topic events from the
-    stateful stream: windows it emitted once the watermark passed their
-    end, plus the windows still open in its checkpointed state."""
+def session_activity_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Session windows (24-hour gap) of valid raw-topic events from the stateful stream.
+
+    Events may be as late as the messages' whole time span. Once all are read,
+    an event of a session of its own, later than any window can end, moves the
+    watermark on, so that each window is emitted once and its state is freed.
+    """
     out_dir = out_dir or run_folder(spark, "session_stream")
-    stream = fstream.valid_payload_events(msgs.read_messages(spark, base_dir, streaming=True))
-    events = features.parse_times(stream).select("user_session", "event_timestamp")
-    run_to_end(fstream.start_session_activity(events, f"{out_dir}/out", f"{out_dir}/checkpoint",
-                                              lateness=lateness))
-    emitted = read_if_exists(spark, f"{out_dir}/out")
-    still_open = fstream.open_windows(spark, f"{out_dir}/checkpoint")
-    if emitted is None:
-        return still_open
-    return emitted.select(*still_open.columns).unionByName(still_open)
+    times = F.get_json_object("value", "$.payload.event_time").alias("event_time")
+    first, last = features.parse_times(msgs.read_messages(spark, base_dir).select(times)).agg(
+        F.min("event_timestamp"), F.max("event_timestamp")).first()
+    span = int((last - first).total_seconds()) + 1 if last else 1
+    end = spark.range(1).select(F.lit(END_OF_INPUT).alias("user_session"),
+                                (F.lit(last) + F.expr(f"INTERVAL '{span + 2 * 86_400}' SECOND")).cast("timestamp").alias("event_timestamp"))
+    end.where("false").write.mode("append").parquet(f"{out_dir}/end")
+
+    def run() -> None:
+        stream = fstream.valid_payload_events(msgs.read_messages(spark, base_dir, streaming=True))
+        events = features.parse_times(stream).select("user_session", "event_timestamp")
+        closing = spark.readStream.schema(end.schema).parquet(f"{out_dir}/end")
+        run_to_end(fstream.start_session_activity(events.unionByName(closing), f"{out_dir}/out", f"{out_dir}/checkpoint", f"{span} seconds"))
+
+    run()
+    if last:
+        end.write.mode("append").parquet(f"{out_dir}/end")
+        run()
+    return read_batches(spark, f"{out_dir}/out")
+
+
+def online_store_upkeep(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the online store with a stream over the stored feature history; returns the store."""
+    out_dir = out_dir or run_folder(spark, "online_store")
+    use_utc(spark)
+    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/feature_history.parquet").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 100).parquet(msgs.table_glob(base_dir, "feature_history"))
+    store = OnlineStore(spark, f"{out_dir}/store")
+    run_to_end(start_upkeep(stream, store, f"{out_dir}/checkpoint"))
+    return store.read()
 
 
 # DuckDB statements of the same results.

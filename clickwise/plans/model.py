@@ -20,7 +20,7 @@ from clickwise.plans import features as feature_plans
 from clickwise.schemas import FEATURE_COLUMNS, LABEL, ONLINE_FEATURES
 from clickwise.session import run_folder
 from clickwise.sources.messages import table_glob
-from clickwise.sources.tables import literal_rows, write_table
+from clickwise.sources.tables import commit_version, write_table
 from clickwise.streaming.sinks import read_batches, run_to_end, write_batch
 
 IDENTITY = ["user_id", "product_id", "event_timestamp", "user_session"]
@@ -109,25 +109,43 @@ def hyperparameter_search(spark: SparkSession, base_dir: str, trials: int = 3,
     return model_ops.tune(enc_train, enc_test, trials, SEED)
 
 
+def tune_and_fit(rows: DataFrame, folder: str, trials: int = 3):
+    """Search settings on a part of ``rows`` held out for that, then fit on all of them.
+
+    Stores the trials, ordered by RMSE, and the bundle in ``folder``.
+    """
+    parts = write_table(model_ops.holdout(rows.select(*FEATURE_COLUMNS), TEST_SIZE, SEED + 1), f"{folder}/work/parts")
+    vocabulary = write_table(model_ops.fit_vocabulary(parts.filter(~F.col("is_test"))), f"{folder}/work/vocabulary")
+    small = model_ops.vocabulary_fits_broadcast(vocabulary)
+    encoded = write_table(model_ops.encode(parts, vocabulary, broadcast=small), f"{folder}/work/encoded")
+    found = model_ops.tune(encoded.filter(~F.col("is_test")), encoded.filter(F.col("is_test")), trials, SEED)
+    best = model_ops.best_params(write_table(found, f"{folder}/trials"))
+    return fit_bundle(parts.withColumn("is_test", F.lit(False)), folder, best)
+
+
+def publish(spark: SparkSession, model_root: str, folder: str, name: str) -> None:
+    """Point ``current`` at the complete version ``name``, stored in ``folder``.
+
+    The pointer is a list that only grows, so it is never missing or half written.
+    """
+    commit_version(spark, f"{model_root}/current", folder, name)
+
+
 def weekly_model_training(spark: SparkSession, base_dir: str, model_root: str | None = None,
                           trials: int = 3) -> DataFrame:
     """Tune, fit the final model, publish the bundle as the current version.
 
-    Stores the trials table (ordered by RMSE), the bundle and its test-side
-    metrics under ``model_root/versions/<id>`` and points ``current`` at
-    that version. Returns the metrics row.
+    Settings are chosen on a part of the training side, so the test side
+    measures rows that had no influence. Stores the trials, the bundle and its
+    test-side metrics under ``model_root/versions/<id>``; returns the metrics.
     """
     model_root = model_root or run_folder(spark, "models")
     version = str(int(time.time() * 1000))
-    vdir = f"{model_root}/versions/{version}"
-    trials_table = write_table(hyperparameter_search(spark, base_dir, trials, f"{vdir}/work"),
-                               f"{vdir}/trials")
-    split = spark.read.parquet(f"{vdir}/work/split")
-    model, vocabulary, small = fit_bundle(split, vdir, model_ops.best_params(trials_table))
-    metrics = write_table(model_ops.evaluate(holdout_predictions(split, model, vocabulary, small)),
-                          f"{vdir}/metrics")
-    literal_rows(spark, [("version", "string")], [(version,)]).write.mode("overwrite").parquet(
-        f"{model_root}/current")
+    folder = f"{model_root}/versions/{version}"
+    split = split_history(spark, base_dir, f"{folder}/work")
+    model, vocabulary, small = tune_and_fit(split.filter(~F.col("is_test")), folder, trials)
+    metrics = write_table(model_ops.evaluate(holdout_predictions(split, model, vocabulary, small)), f"{folder}/metrics")
+    publish(spark, model_root, folder, version)
     return metrics
 
 

@@ -2,10 +2,9 @@
 
 The feature stream validates each micro-batch of messages, builds feature
 rows in ``foreachBatch`` (the session count is therefore per batch), appends
-them to the history and upserts the batch's latest row per key into the
-online store. Both writes go to per-batch folders, so a replayed batch
-replaces its own output; an exception fails the batch and the checkpoint
-replays it on restart.
+them to the history and the online store. A replayed batch replaces its own
+rows of the history and changes nothing in the store; an exception fails the
+batch and the checkpoint replays it on restart.
 """
 
 from __future__ import annotations
@@ -15,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.operators import envelopes, features
-from clickwise.schemas import FEATURE_COLUMNS
 from clickwise.sources.messages import RAW_TOPIC
 from clickwise.sources.tables import spread
+from clickwise.streaming.online import OnlineStore
 from clickwise.streaming.sinks import write_batch
 
 
@@ -38,14 +37,15 @@ def start_feature_ingest(messages: DataFrame, history_path: str, online_path: st
                          checkpoint: str, available_now: bool = True,
                          interval: str = "4 seconds"):
     """Start the feature stream (every ``interval``, or once over all data)."""
+    store = OnlineStore(messages.sparkSession, online_path)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         # Validation runs once per batch: its rows feed both the session
         # count and the rows the count is joined back to.
         payloads = valid_payload_events(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         rows = history_rows(payloads).persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(rows, history_path, batch_id)
-        write_batch(features.latest_features(rows.select(*FEATURE_COLUMNS)), online_path,
-                    batch_id)
+        store.add(rows)
         rows.unpersist()
         payloads.unpersist()
 
@@ -56,8 +56,8 @@ def start_feature_ingest(messages: DataFrame, history_path: str, online_path: st
 
 
 def online_snapshot(spark, online_path: str) -> DataFrame:
-    """Current online store: the latest row per key over all upserts."""
-    return features.latest_features(spark.read.parquet(online_path).select(*FEATURE_COLUMNS))
+    """Current online store: the latest row per key."""
+    return OnlineStore(spark, online_path).read().drop("created_timestamp")
 
 
 SESSION_GAP = "24 hours"

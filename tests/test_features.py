@@ -196,3 +196,10 @@ def test_session_stream_equals_batch_windows(spark, sf001, scratch):
     batch = fstream.session_windows(events)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_each_session_window_is_emitted_once_and_its_state_freed(spark, sf0001, scratch):
+    streamed = fp.session_activity_stream(spark, sf0001, out_dir=scratch)
+    assert streamed.count() == streamed.distinct().count() > 0
+    left = fstream.open_windows(spark, f"{scratch}/checkpoint").select("user_session").distinct().collect()
+    assert [r.user_session for r in left] in ([], [fp.END_OF_INPUT])

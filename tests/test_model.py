@@ -76,3 +76,21 @@ def test_streaming_scoring_matches_batch(spark, sf001, scratch):
                      *m.load_bundle(spark, f"{scratch}/bundle"), True)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_step_size_changes_the_probabilities(spark):
+    rows = spark.range(400).select(*[(F.col("id") % 2).alias(c) for c in m.encoded_columns()], (F.col("id") % 4 < 3).cast("int").alias("is_purchased"))
+    spread = {}
+    for step in (1e-4, 0.3, 1.0):
+        model = m.train(rows, {"stepSize": step, "subsamplingRate": 1.0, "featureSubsetStrategy": "all"})
+        low, high = m.predict(model, rows).agg(F.min("prob"), F.max("prob")).first()
+        spread[step] = max(abs(low - 0.5), abs(high - 0.5))
+    assert spread[1e-4] < 0.001 < 0.05 < spread[0.3] < spread[1.0] - 0.05
+
+
+def test_with_a_full_step_probabilities_are_those_of_mllib(spark):
+    rows = spark.range(300).select(*[((F.col("id") * k) % 7).alias(c) for k, c in enumerate(m.encoded_columns(), 1)], (F.col("id") % 3 == 0).cast("int").alias("is_purchased"))
+    model = m.train(rows, {"stepSize": 1.0, "maxIter": 3})
+    first = m.predict(model, rows).select("prob").collect()
+    second = model.transform(rows.withColumn("is_purchased", F.col("is_purchased").cast("double"))).select("probability").collect()
+    assert all(math.isclose(a.prob, b.probability[1], rel_tol=1e-9) for a, b in zip(first, second))
