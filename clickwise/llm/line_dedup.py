@@ -119,11 +119,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     lose all its lines; its text is then empty. Null and empty texts, and
     documents without an id, stay as they are.
     """
-    gone = repeated_lines(docs)
+    gone = repeated_lines(docs).toDF("_id", "_key", "_places")  # names of their own, as documents may have such columns
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, k: ~F.array_contains("places", k))
-    joined = docs.drop("n_lines", "n_removed").withColumn("text_key", F.xxhash64("text")).join(gone, ["doc_id", "text_key"], "left")
-    removed = F.coalesce(F.size("places"), F.lit(0))
-    columns = [F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c)
+    kept = F.filter(lines, lambda _, k: ~F.array_contains("_places", k))
+    joined = docs.drop("n_lines", "n_removed").join(gone, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    removed = F.coalesce(F.size("_places"), F.lit(0))
+    columns = [F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c)
                for c in docs.columns if c not in ("n_lines", "n_removed")]
     return joined.select(*columns, F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), removed.alias("n_removed"))
