@@ -91,6 +91,14 @@ class TokenPair:
         return first, SentencePieceProcessor(model_proto=self.pieces)
 
 
+def shared(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the byte places ``a`` are also in ``b``, and the other way round."""
+    size = max(a[-1] if len(a) else 0, b[-1] if len(b) else 0) + 1
+    marks = np.zeros((2, size), bool)
+    marks[0, a] = marks[1, b] = True
+    return marks[1][a], marks[0][b]
+
+
 class Aligner:
     """Encodes and aligns many texts at once."""
 
@@ -121,7 +129,7 @@ class Aligner:
         a, b = (np.fromiter(chain.from_iterable(pair[k] for pair in encoded), np.int64) for k in (0, 1))
         a_at, b_at = (np.concatenate([[0], np.cumsum([len(pair[k]) for pair in encoded])]) for k in (0, 1))
         ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
-        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)  # of each group
+        last_a, last_b = (np.flatnonzero(x) for x in shared(ends_a, ends_b))  # of each group
         size_a, size_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
         left, right = a[last_a], b[last_b]
         plain = (size_a == 1) & (size_b == 1) & (self.pair.same[left] == right)

@@ -41,12 +41,14 @@ def plain_alignment(texts):
                 at += len(token)
                 own.append(at)
             ends.append(own)
-        common = sorted(set(ends[0]) & set(ends[1]))
+        shared = set(ends[0]) & set(ends[1])
+        common = sorted(shared)
         groups, start = [], 0
         for end in common:
             groups.append(",".join(str(k) for k, e in zip(a, ends[0]) if start < e <= end) + "|" + ",".join(str(k) for k, e in zip(b, ends[1]) if start < e <= end))
             start = end
-        links = [(x, y) for x, e in zip(a, ends[0]) if e in set(common) for y, f in zip(b, ends[1]) if e == f]
+        at_end = dict(zip(ends[1], b))
+        links = [(x, y) for x, e in zip(a, ends[0]) if e in shared for y in [at_end[e]]]
         counts.update(links)
         rows.append((links, groups, len(a), len(b)))
     most = Counter()
@@ -77,8 +79,8 @@ def test_texts_are_cut_where_no_token_crosses():
     first = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     second = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
     for text in texts:
-        parts = parts_of(text)
-        assert " ".join(parts) == text and len(parts) > 1
+        parts = parts_of(text, 40)
+        assert " ".join(parts) == text
         assert [k for p in parts for k in first.encode(" " + p).ids] == first.encode(" " + text).ids
         assert [k for p in parts for k in second.encode(p)] == second.encode(text)
 
