@@ -106,27 +106,34 @@ class Aligner:
         self.pair = pair
         self.first, self.second = pair.load()
         self.lengths = [np.array([len(t) for t in side]) for side in (pair.a, pair.b)]
+        self.begins = [np.cumsum(n) - n for n in self.lengths]
+        self.bytes = [np.frombuffer(b"".join(side), np.uint8) for side in (pair.a, pair.b)]
         #: Each id as text with what follows it: first ids within a group and at its end, then the same for second ids.
         self.words = np.array([f"{k}{end}" for n, ends in ((len(pair.a), ",|"), (len(pair.b), ",;")) for k in range(n) for end in ends], object)
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Both token lists of each text; none where the tokens' bytes are not the text's."""
+    def spelled(self, side: int, ids: np.ndarray) -> bytes:
+        """The bytes of a text's tokens."""
+        sizes = self.lengths[side][ids]
+        ends = np.cumsum(sizes)
+        return self.bytes[side][np.arange(sizes.sum()) + np.repeat(self.begins[side][ids] - ends + sizes, sizes)].tobytes()
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Both sides' tokens of each text; none where the tokens' bytes are not the text's."""
         parts = [parts_of(t) if t else [] for t in texts]
         flat = list(chain.from_iterable(parts))
         first = iter(e.ids for e in self.first.encode_batch_fast([" " + p for p in flat], add_special_tokens=False))
         second = iter(self.second.encode(flat, num_threads=1))
-        found = []
+        none, found = np.zeros(0, np.int64), []
         for text, own in zip(texts, parts):
-            a, b = (list(chain.from_iterable(next(side) for _ in own)) for side in (first, second))
-            data = b" " + text.encode() if text else b""
-            right = all(b"".join(map(table.__getitem__, ids)) == data for table, ids in ((self.pair.a, a), (self.pair.b, b)))
-            found.append((a, b) if right else ([], []))
+            pair = tuple(np.concatenate([none, *(np.array(next(side), np.int64) for _ in own)]) for side in (first, second))
+            right = text and all(self.spelled(k, ids) == b" " + text.encode() for k, ids in enumerate(pair))
+            found.append(pair if right else (none, none))
         return found
 
     def __call__(self, texts: pa.Array, _: pa.RecordBatch) -> list:
         """The columns of ``_ENCODED``."""
         encoded = self.encode(texts.fill_null("").to_pylist())
-        a, b = (np.fromiter(chain.from_iterable(pair[k] for pair in encoded), np.int64) for k in (0, 1))
+        a, b = (np.concatenate([np.zeros(0, np.int64), *(pair[k] for pair in encoded)]) for k in (0, 1))
         a_at, b_at = (np.concatenate([[0], np.cumsum([len(pair[k]) for pair in encoded])]) for k in (0, 1))
         ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
         last_a, last_b = (np.flatnonzero(x) for x in shared(ends_a, ends_b))  # of each group
