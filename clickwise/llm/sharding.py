@@ -30,10 +30,14 @@ def document_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + OVERHEAD
 
 
-def document_key(text: Column, doc_id: Column) -> Column:
-    """A key under which equal texts are neighbours, each copy with a place of its own."""
+def document_key(text: Column) -> Column:
+    """A key under which equal texts are neighbours, each row with a place of its own.
+
+    The place comes from the row's number, so that even rows that are equal in
+    all columns can be parted.
+    """
     low = (1 << (64 - _TEXT_BITS)) - 1
-    return F.xxhash64(text).bitwiseAND(F.lit(~low)).bitwiseOR(F.xxhash64(doc_id).bitwiseAND(F.lit(low)))
+    return F.xxhash64(text).bitwiseAND(F.lit(~low)).bitwiseOR(F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(F.lit(low)))
 
 
 def range_of(keys: DataFrame, splitters: list[int], to: str) -> DataFrame:
@@ -68,9 +72,11 @@ def count_ranges(keys: DataFrame, splitters: list[int]) -> list:
             .orderBy("range").collect())
 
 
-def assign_shards(docs: DataFrame, shards: int, folder: str | None = None) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, folder: str | None = None, whole: bool = False) -> DataFrame:
     """Put every document into a shard: doc_id, size, text_crc32, shard and slot.
 
+    With ``whole``, a column ``row`` holds all columns of the document as well.
+
     Shards are numbered from 0, and so are the ``slot`` numbers of the
     documents within each. No shard is larger than its share by more than
     about a fine range or a single document. Copies of a text are in one
@@ -78,9 +84,10 @@ def assign_shards(docs: DataFrame, shards: int, folder: str | None = None) -> Da
     texts are placed like any value; repeated rows each get a slot.
     """
     folder = folder or run_folder(docs.sparkSession, "sharding")
-    keys = write_table(docs.select("doc_id", document_size(F.col("text")).alias("size"),
+    row = [F.struct(*docs.columns).alias("row")] if whole else []
+    keys = write_table(docs.select(*row, "doc_id", document_size(F.col("text")).alias("size"),
                                    F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
-                                   document_key(F.col("text"), F.col("doc_id")).alias("key")), f"{folder}/keys")
+                                   document_key(F.col("text")).alias("key")), f"{folder}/keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
     splitters = sample_splitters(keys, total, shards * RANGES_PER_SHARD)
     most = 2 * total / (shards * RANGES_PER_SHARD)
@@ -102,10 +109,10 @@ def assign_shards(docs: DataFrame, shards: int, folder: str | None = None) -> Da
     order = Window.partitionBy("range").orderBy("key", "doc_id")
     return (range_of(keys, splitters, "range").withColumn("place", F.row_number().over(order) - 1)
             .join(F.broadcast(ranges), "range")
-            .select("doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("place")).alias("slot")))
+            .select(*(["row"] if whole else []), "doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("place")).alias("slot")))
 
 
-def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
-    """Write the documents to a folder for each shard, in the order of their slots."""
-    placed = docs.join(assigned.select("doc_id", "shard", "slot"), "doc_id")
-    placed.repartition("shard").sortWithinPartitions("shard", "slot").drop("slot").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, shards: int, path: str) -> None:
+    """Write all documents to a folder ``_shard=N`` for each shard, each file in the order of the slots."""
+    placed = assign_shards(docs, shards, whole=True).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    placed.select("row.*", F.col("shard").alias("_shard")).write.partitionBy("_shard").parquet(path)
