@@ -3,41 +3,49 @@
 Lines are compared in lower case, and the first line of each form is kept.
 Forms that differ slightly still share runs of a few words. Lines that share
 one are compared by edit distance, and of each connected group the first line
-stays.
+stays. Lines without spaces, as in Chinese, are compared for equality alone.
 
 Everything runs as DataFrame operations. Only numbers are shuffled for each
-line; the texts of lines are fetched for the pairs to be compared alone.
+line; texts are fetched only for lines that share a run with others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.components import components
-from clickwise.llm.groups import grouped_pairs
+from clickwise.llm.groups import finer_pairs, grouped_pairs, in_large_groups, shared_keys
 from clickwise.session import run_folder
 from clickwise.sources.tables import write_table
 
-#: Shorter lines, such as headings and list marks, may repeat.
-LEAST_WORDS = 5
+#: Lines with fewer words and characters, such as headings and list marks, may repeat.
+LEAST_WORDS, LEAST_LENGTH = 5, 40
 #: Runs of words from each end of a line that are looked up.
 RUNS = 4
-#: Words of a line by which larger groups are divided.
-MARKS = 5
+#: Pairs of words by which lines are looked up that share a run with many others.
+MARKS = 32
 #: Edit similarity from which two lines are alike.
 SIMILARITY = 0.9
+#: Lines that may have more edits must share word pairs, too.
+SHORT_BUDGET = 8
+#: Edits that are looked for first.
+FEW_EDITS = 32
 #: Lines to be compared whose places are sent to all tasks; beyond, texts are shuffled to them.
 MOST_BROADCAST = 2_000_000
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
-    """Every line of ``LEAST_WORDS`` words or more: doc_id, text_key, place, plain.
+    """Every line that may not repeat: doc_id, text_key, place, plain.
 
-    ``text_key`` tells apart texts that share an id.
+    It has ``LEAST_WORDS`` words or more, or ``LEAST_LENGTH`` characters with a
+    letter among them. A tab counts as a space. ``text_key`` tells apart texts
+    that share an id.
     """
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "plain"))
-    return lines.where(F.length("plain") - F.length(F.replace("plain", F.lit(" "))) >= LEAST_WORDS - 1)
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
+                        F.posexplode(F.split(F.replace(F.lower("text"), F.lit("\t"), F.lit(" ")), "\n")).alias("place", "plain"))
+    spaces = F.length("plain") - F.length(F.replace("plain", F.lit(" ")))
+    return lines.where((spaces >= LEAST_WORDS - 1) | ((F.length("plain") >= LEAST_LENGTH) & F.col("plain").rlike(r"\p{L}")))
 
 
 def runs(lines: DataFrame) -> DataFrame:
@@ -48,8 +56,6 @@ def runs(lines: DataFrame) -> DataFrame:
     those on its side. Two more begin at the words with the lowest and the
     highest hash, wherever they are. Words of one byte, such as the bars of
     table rows, don't count.
-    ``marks`` are the lowest hashes of the line's words, most of which alike
-    lines share.
     """
     words = F.filter(F.split("plain", " "), lambda w: F.octet_length(w) > 1)
     hashed = lines.select("doc_id", "text_key", "place", F.xxhash64("plain").alias("line_key"), F.length("plain").alias("length"),
@@ -60,32 +66,39 @@ def runs(lines: DataFrame) -> DataFrame:
     run = lambda side, k, start: F.when(F.col("each") > k, F.xxhash64(F.lit(side), F.lit(k), F.slice("words", start, F.col("size"))))
     ends = [run(side, k, k * F.col("size") + 1 if side > 0 else -(k + 1) * F.col("size")) for side in (1, -1) for k in range(RUNS)]
     anchored = [F.when(n > 2, F.xxhash64(F.slice("words", F.array_position("words", word("words")).cast("int"), 3))) for word in (F.array_min, F.array_max)]
-    return sized.select("doc_id", "text_key", "place", "line_key", "length", F.array_compact(F.array(*ends, *anchored)).alias("runs"),
-                        F.slice(F.array_sort(F.array_distinct("words")), 1, MARKS).alias("marks"))
+    return sized.select("doc_id", "text_key", "place", "line_key", "length", F.array_compact(F.array(*ends, *anchored)).alias("runs"))
 
 
-def candidates(lines: DataFrame, folder: str) -> DataFrame:
-    """Pairs (a, b) of line keys that share a run and are about as long."""
-    lines = lines.withColumnRenamed("line_key", "id")
-    members = lines.select("length", "id", F.explode("runs").alias("key")).distinct()
-    pairs = grouped_pairs(members, lines.select("id", "marks").distinct(), F.struct("length", "id"), folder)
+def candidates(groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of line keys that share a run (``groups``: key, n, length, id) and are about as long."""
+    pairs = grouped_pairs(groups, F.struct("length", "id"))
     longer = F.greatest("item.length", "other.length")
     return (pairs.where(F.abs(F.col("item.length") - F.col("other.length")) <= longer * (1 - SIMILARITY))
             .select(F.least("item.id", "other.id").alias("a"), F.greatest("item.id", "other.id").alias("b")).distinct())
 
 
+def word_pairs(plain: Column) -> Column:
+    """Hashes of every two words in a row, each once."""
+    words = F.split(plain, " ")
+    return F.array_distinct(F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1))), lambda a, b: F.xxhash64(a, b)))
+
+
 def alike(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The pairs whose plain forms (``lines``: line_key, plain) are alike by edit distance.
 
-    Most pairs differ in a few edits, which a narrow band of the alignment
-    shows; the others are aligned in wider bands, up to all edits that they may
-    have.
+    Longer lines must also share two fifths of their word pairs, which is much
+    quicker to see: those with a changed letter in nearly every other word
+    don't count as alike. Few edits show in a narrow band of the alignment,
+    so all that a line may have are looked for last.
     """
     both = pairs.join(lines.toDF("a", "left"), "a").join(lines.toDF("b", "right"), "b")
     budget = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - least)).cast("int")
-    return (both.withColumn("budget", budget).where(F.abs(F.length("left") - F.length("right")) <= F.col("budget"))
-            .where(" or ".join(f"levenshtein(left, right, {edits}) >= 0" for edits in ("least(budget, 8)", "int(budget / 3)", "budget")))
-            .select("a", "b"))
+    close = both.withColumn("budget", budget).where(F.abs(F.length("left") - F.length("right")) <= F.col("budget"))
+    left, right = word_pairs(F.col("left")), word_pairs(F.col("right"))
+    akin = F.size(F.array_intersect(left, right)) >= 0.4 * F.greatest(F.size(left), F.size(right))
+    few = F.expr(f"levenshtein(left, right, least(budget, {FEW_EDITS})) >= 0")
+    all_edits = F.expr(f"budget > {FEW_EDITS} and levenshtein(left, right, budget) >= 0")
+    return close.where(((F.col("budget") <= SHORT_BUDGET) | akin) & (few | all_edits)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -99,11 +112,17 @@ def repeated_lines(docs: DataFrame, folder: str | None = None) -> DataFrame:
     lines = write_table(runs(corpus_lines(docs)), f"{folder}/lines")
     first = F.min(F.struct("doc_id", "text_key", "place")).alias("first")
     forms = write_table(lines.groupBy("line_key").agg(first, F.count("*").alias("n")), f"{folder}/forms")
-    pairs = write_table(candidates(lines, folder), f"{folder}/pairs")
-    needed = write_table(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
+    members = lines.select("length", F.col("line_key").alias("id"), F.explode("runs").alias("key")).distinct()
+    shared = shared_keys(members, f"{folder}/shared")
+    needed = write_table(shared.select(F.col("id").alias("line_key")).distinct()
                          .join(forms, "line_key").select("line_key", "first.*"), f"{folder}/needed")
     wanted = F.broadcast(needed) if needed.count() <= MOST_BROADCAST else needed
-    texts = (corpus_lines(docs).join(wanted, ["doc_id", "text_key", "place"]).select("line_key", "plain").distinct())
+    texts = write_table(corpus_lines(docs).join(wanted, ["doc_id", "text_key", "place"])
+                        .select("line_key", "plain").dropDuplicates(["line_key"]), f"{folder}/texts")
+    large = in_large_groups(shared).withColumnRenamed("id", "line_key")
+    marks = F.slice(F.array_sort(word_pairs(F.col("plain"))), 1, MARKS).alias("marks")
+    finer = finer_pairs(texts.join(large, "line_key", "left_semi").select(F.col("line_key").alias("id"), marks), f"{folder}/finer")
+    pairs = candidates(shared).unionAll(finer).distinct()
     groups = components(alike(pairs, texts), folder)
     rooted = forms.join(groups, forms.line_key == groups.node, "left").select("line_key", "first", "n", F.coalesce("root", "line_key").alias("root"))
     stays = rooted.groupBy("root").agg(F.min("first").alias("stays"), F.sum("n").alias("n")).where("n > 1").drop("n")
