@@ -83,6 +83,21 @@ def word_pairs(plain: Column) -> Column:
     return F.array_distinct(F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1))), lambda a, b: F.xxhash64(a, b)))
 
 
+def differing(both: DataFrame) -> DataFrame:
+    """``left`` and ``right`` without the words with which both begin and end.
+
+    Their edit distance stays the same, and takes far less time to find in long
+    lines. One such word stays on each side, so that spaces are compared, too.
+    """
+    words = both.withColumns({"_left": F.split("left", " "), "_right": F.split("right", " ")})
+    same = lambda a, b: F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False) - 1  # below 0: all are
+    shorter = F.least(F.size("_left"), F.size("_right"))
+    first = words.withColumn("_start", F.greatest(same(F.col("_left"), F.col("_right")) - 1, F.lit(0)).cast("int"))
+    last = first.withColumn("_end", F.greatest(F.least(same(F.reverse("_left"), F.reverse("_right")) - 1, shorter - F.col("_start") - 1), F.lit(0)).cast("int"))
+    middle = lambda side: F.array_join(F.slice(side, F.col("_start") + 1, F.size(side) - F.col("_start") - F.col("_end")), " ")
+    return last.withColumns({"left": middle("_left"), "right": middle("_right")}).drop("_left", "_right", "_start", "_end")
+
+
 def alike(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The pairs whose plain forms (``lines``: line_key, plain) are alike by edit distance.
 
@@ -98,7 +113,7 @@ def alike(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> Data
     akin = F.size(F.array_intersect(left, right)) >= 0.4 * F.greatest(F.size(left), F.size(right))
     few = F.expr(f"levenshtein(left, right, least(budget, {FEW_EDITS})) >= 0")
     all_edits = F.expr(f"budget > {FEW_EDITS} and levenshtein(left, right, budget) >= 0")
-    return close.where(((F.col("budget") <= SHORT_BUDGET) | akin) & (few | all_edits)).select("a", "b")
+    return differing(close.where((F.col("budget") <= SHORT_BUDGET) | akin)).where(few | all_edits).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, folder: str | None = None) -> DataFrame:
