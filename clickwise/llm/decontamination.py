@@ -26,6 +26,8 @@ Q = 12
 EDIT_SHARE = 0.05
 #: Characters of passages that are searched for at once.
 MOST_CHARACTERS = 4_000_000
+#: Shared q-grams that are counted at once, and cells of an alignment.
+MOST_AT_ONCE = 2_000_000
 _FILTER_BITS = 22
 _END = 0xFFFFFFFF
 
@@ -51,6 +53,14 @@ def q_grams(codes: np.ndarray) -> np.ndarray:
     return mix(runs[8][:len(codes) - Q + 1] * np.uint64(pow(base, 4, 2**64)) + runs[4][8:])
 
 
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``keys`` in order, with the sums of their counts."""
+    order = np.lexsort(keys[::-1])
+    keys, counts = keys[:, order], counts[order]
+    new = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0))) if keys.shape[1] else np.zeros(0, int)
+    return keys[:, new], np.add.reduceat(counts, new) if len(new) else counts
+
+
 @dataclass
 class Passages:
     """An index of the q-grams of benchmark passages."""
@@ -90,18 +100,7 @@ class Passages:
         rows = np.searchsorted(at, hits, "right") - 1
         inside = hits + Q <= at[rows + 1]
         hits, first, many, rows = hits[inside], first[inside], many[inside], rows[inside]
-        ends = np.cumsum(many)
-        entry = np.repeat(first - ends + many, many) + np.arange(ends[-1] if len(ends) else 0)
-        passage = self.passage[entry]
-        diagonal = np.repeat(hits - at[rows], many) - self.place[entry]
-        width = self.budget[passage] + 1
-        band = np.floor_divide(diagonal, width)
-        keys = np.stack([np.tile(np.repeat(rows, many), 2), np.tile(passage, 2), np.concatenate([band, band - 1])])
-        order = np.lexsort(keys[::-1])
-        keys = keys[:, order]
-        new = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(0))) if keys.shape[1] else np.zeros(0, int)
-        shared = np.diff(np.append(new, keys.shape[1]))
-        rows, passage, band = keys[:, new][:, shared >= self.least[keys[1, new]]]
+        rows, passage, band = self.count_bands(hits - at[rows], first, many, rows)
         edits = self.align(codes, at, rows, passage, band)
         good = edits <= self.budget[passage]
         rows, passage, edits = rows[good], passage[good], edits[good]
@@ -110,10 +109,33 @@ class Passages:
         best = np.append(True, (rows[1:] != rows[:-1]) | (passage[1:] != passage[:-1])) if len(rows) else np.zeros(0, bool)
         return rows[best], passage[best], edits[best]
 
+    def count_bands(self, places: np.ndarray, first: np.ndarray, many: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Row, passage and band where enough q-grams are shared.
+
+        ``places`` are those of q-grams in their texts, which equal ``many``
+        entries of the index from ``first`` on. Text that repeats itself shares
+        each q-gram with many places of a passage, so they are counted by parts.
+        """
+        ends = np.cumsum(many)
+        total = int(ends[-1]) if len(ends) else 0
+        found, counts = np.zeros((3, 0), np.int64), np.zeros(0, np.int64)
+        for begin in range(0, total, MOST_AT_ONCE):
+            pair = np.arange(begin, min(begin + MOST_AT_ONCE, total))
+            hit = np.searchsorted(ends, pair, "right")
+            entry = first[hit] + pair - ends[hit] + many[hit]
+            passage = self.passage[entry]
+            band = np.floor_divide(places[hit] - self.place[entry], self.budget[passage] + 1)
+            keys = np.stack([np.tile(rows[hit], 2), np.tile(passage, 2), np.concatenate([band, band - 1])])
+            found, counts = _add_up(np.concatenate([found, keys], 1), np.append(counts, np.ones(keys.shape[1], np.int64)))
+        return found[:, counts >= self.least[found[1]]]
+
     def align(self, codes: np.ndarray, at: np.ndarray, rows: np.ndarray, passage: np.ndarray, band: np.ndarray) -> np.ndarray:
         """The fewest edits between each passage and any stretch of text in its band."""
         if not len(rows):
             return np.zeros(0, int)
+        step = max(1, MOST_AT_ONCE // int(4 * self.budget[passage].max() + 2))
+        if len(rows) > step:
+            return np.concatenate([self.align(codes, at, rows[k:k + step], passage[k:k + step], band[k:k + step]) for k in range(0, len(rows), step)])
         size, budget = np.diff(self.at)[passage], self.budget[passage]
         low = band * (budget + 1) - budget  # the lowest diagonal, and how many there are
         wide = int(2 * (budget.max() + 1) + 2 * budget.max())
