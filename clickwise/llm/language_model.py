@@ -9,6 +9,7 @@ are one more way to make a word: an arc over all of it, weighted by its count.
 
 from __future__ import annotations
 
+import math
 import os
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from clickwise.sources.tables import write_table
 ROUNDS = 2
 #: The most frequent words, whose counts all tasks have; counts of others are joined.
 FREQUENT = 300_000
+#: Bytes from which words go through the lattice one by one, as few are as long.
+LONG_WORD = 200
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -67,13 +70,32 @@ class Lattice:
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
         size = ends - starts
-        for length in np.unique(size):
+        for k in np.flatnonzero(size >= LONG_WORD):
+            out[k] = self._long_word(data[starts[k]:ends[k]], seen, None if counts is None else counts[k], uses)
+        for length in np.unique(size[size < LONG_WORD]):
             rows = np.flatnonzero(size == length)
             step = max(1, 2_000_000 // int(length + 1))
             for part in np.split(rows, np.arange(step, len(rows), step)):
                 out[part] = self._same_length(data, starts[part], int(length), seen, None if counts is None else counts[part], uses)
         return out if counts is None else uses
 
+    def _long_word(self, spelled: np.ndarray, seen: np.ndarray, count: float | None, uses: np.ndarray) -> float:
+        """Finds each length of piece at all places at once; only the recursion goes byte by byte."""
+        codes = np.append(np.uint8(32), _LOWER[spelled]).astype(np.uint64) + np.uint64(1)
+        hashes, found = np.zeros(len(codes), np.uint64), []
+        for size in range(1, min(self.longest, len(codes)) + 1):
+            hashes = hashes[:len(codes) - size + 1] * _BASE + codes[size - 1:]
+            begin = np.flatnonzero(seen[hashes >> np.uint64(64 - _FILTER_BITS)])
+            piece = np.minimum(np.searchsorted(self.hashes, hashes[begin]), len(self.hashes) - 1)
+            known = self.hashes[piece] == hashes[begin]
+            found.append(np.stack([begin[known], begin[known] + size, piece[known]]))
+        begin, end, piece = np.concatenate(found, 1)
+        forward = _add_paths(begin, end, self.logs[piece], len(codes))
+        if count is not None:
+            backward = _add_paths(len(codes) - end, len(codes) - begin, self.logs[piece], len(codes))[::-1]
+            uses += np.bincount(piece, np.exp(forward[begin] + self.logs[piece] + backward[end] - forward[-1]) * count, len(uses))
+        return forward[-1]
+
     def _same_length(self, data: np.ndarray, starts: np.ndarray, length: int, seen: np.ndarray,
                      counts: np.ndarray | None, uses: np.ndarray) -> np.ndarray:
         n, size = len(starts), length + 1
@@ -106,6 +128,19 @@ class Lattice:
         return forward[size]
 
 
+def _add_paths(begin: np.ndarray, end: np.ndarray, logs: np.ndarray, size: int) -> np.ndarray:
+    """The log of the summed weights of all paths from 0 to each place up to ``size``."""
+    order = np.argsort(end, kind="stable")
+    total = [0.0] + [-math.inf] * size
+    for a, b, weight in zip(begin[order].tolist(), end[order].tolist(), logs[order].tolist()):
+        high, low = total[b], total[a] + weight
+        if high < low:
+            high, low = low, high
+        if high > -math.inf:
+            total[b] = high + math.log1p(math.exp(low - high))
+    return np.array(total)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each word (A-Z as a-z) occurs: key, word, n."""
 
