@@ -1,12 +1,14 @@
 """Line dedup: of lines that are alike, one stays in the whole corpus.
 
 Lines are compared in lower case, and the first line of each form is kept.
-Forms that differ slightly still share runs of a few words. Lines that share
-one are compared by edit distance, and of each connected group the first line
-stays. Lines without spaces, as in Chinese, are compared for equality alone.
+Each form has a fingerprint of several blocks, and each block is the SimHash of
+a few words. A changed word alters one block at the most, so forms that differ
+slightly still share others. Lines that share a block are compared by edit
+distance, and of each connected group the first line stays. Lines without
+spaces, as in Chinese, are compared for equality alone.
 
 Everything runs as DataFrame operations. Only numbers are shuffled for each
-line; texts are fetched only for lines that share a run with others.
+line; texts are fetched only for lines that share a block with others.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ from clickwise.sources.tables import write_table
 
 #: Lines with fewer words and characters, such as headings and list marks, may repeat.
 LEAST_WORDS, LEAST_LENGTH = 5, 40
-#: Runs of words from each end of a line that are looked up.
-RUNS = 4
-#: Pairs of words by which lines are looked up that share a run with many others.
+#: Blocks of a fingerprint from each end of a line.
+BLOCKS = 4
+#: Pairs of words by which lines are looked up that share a block with many others.
 MARKS = 32
 #: Edit similarity from which two lines are alike.
 SIMILARITY = 0.9
@@ -48,29 +50,43 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
     return lines.where((spaces >= LEAST_WORDS - 1) | ((F.length("plain") >= LEAST_LENGTH) & F.col("plain").rlike(r"\p{L}")))
 
 
-def runs(lines: DataFrame) -> DataFrame:
-    """Lines with the hashes of some ``runs`` of their words in place of their plain form.
+def simhash(a: Column, b: Column, c: Column) -> Column:
+    """The SimHash of three hashed words: each bit as most of them have it."""
+    return a.bitwiseAND(b).bitwiseOR(a.bitwiseOR(b).bitwiseAND(c))
 
-    Up to four runs from the line's start and as many from its end, which don't
-    overlap: a changed word alters one of them at the most, and an added word
-    those on its side. Two more begin at the words with the lowest and the
-    highest hash, wherever they are. Words of one byte, such as the bars of
-    table rows, don't count.
+
+def fingerprints(lines: DataFrame) -> DataFrame:
+    """Lines with the ``blocks`` of their fingerprint in place of their plain form.
+
+    Up to four blocks from the line's start and as many from its end, of
+    two to four words each, which don't overlap: a changed word
+    alters one of them at the most, and an added word those on its side. Two
+    more begin at the words with the lowest and the highest hash, wherever
+    they are. Words of one byte, such as the bars of table rows, don't count.
     """
     words = F.filter(F.split("plain", " "), lambda w: F.octet_length(w) > 1)
     hashed = lines.select("doc_id", "text_key", "place", F.xxhash64("plain").alias("line_key"), F.length("plain").alias("length"),
                           F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
     n = F.size("words")
-    size = F.when(n < 12, 2).when(n < 32, 3).otherwise(4)
-    sized = hashed.withColumn("size", size).withColumn("each", F.floor(n / (2 * size)))
-    run = lambda side, k, start: F.when(F.col("each") > k, F.xxhash64(F.lit(side), F.lit(k), F.slice("words", start, F.col("size"))))
-    ends = [run(side, k, k * F.col("size") + 1 if side > 0 else -(k + 1) * F.col("size")) for side in (1, -1) for k in range(RUNS)]
-    anchored = [F.when(n > 2, F.xxhash64(F.slice("words", F.array_position("words", word("words")).cast("int"), 3))) for word in (F.array_min, F.array_max)]
-    return sized.select("doc_id", "text_key", "place", "line_key", "length", F.array_compact(F.array(*ends, *anchored)).alias("runs"))
+    sized = hashed.withColumn("size", F.when(n < 12, 2).when(n < 32, 3).otherwise(4)).withColumn("each", F.floor(n / (2 * F.col("size"))).cast("int"))
+    word = lambda at: F.try_element_at("words", at)
+
+    def block(side: int, k: int) -> Column:
+        at = F.col("size") * (side * k) + side
+        tie = F.xxhash64(F.lit(side), F.lit(k))  # decides where two words differ
+        words = [word(at + k * side) for k in range(4)]
+        two = [a.bitwiseXOR(F.shiftleft(b, 1)) for a, b in zip(words, words[1:])]  # in long lines, every two words in a row count as one
+        bits = F.when(F.col("size") == 4, simhash(*two)).otherwise(simhash(*words[:2], F.when(F.col("size") == 3, words[2]).otherwise(tie)))
+        return F.when(F.col("each") > k, bits.bitwiseXOR(tie))
+
+    ends = [block(side, k) for side in (1, -1) for k in range(BLOCKS)]
+    found = [F.array_position("words", extreme("words")).cast("int") for extreme in (F.array_min, F.array_max)]
+    anchored = [F.when(n > 2, F.xxhash64(F.slice("words", at, 3))) for at in found]
+    return sized.select("doc_id", "text_key", "place", "line_key", "length", F.array_compact(F.array(*ends, *anchored)).alias("blocks"))
 
 
 def candidates(groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) of line keys that share a run (``groups``: key, n, length, id) and are about as long."""
+    """Pairs (a, b) of line keys that share a block (``groups``: key, n, length, id) and are about as long."""
     pairs = grouped_pairs(groups, F.struct("length", "id"))
     longer = F.greatest("item.length", "other.length")
     return (pairs.where(F.abs(F.col("item.length") - F.col("other.length")) <= longer * (1 - SIMILARITY))
@@ -109,8 +125,8 @@ def alike(pairs: DataFrame, lines: DataFrame, least: float = SIMILARITY) -> Data
     both = pairs.join(lines.toDF("a", "left"), "a").join(lines.toDF("b", "right"), "b")
     budget = F.floor(F.greatest(F.length("left"), F.length("right")) * (1 - least)).cast("int")
     close = both.withColumn("budget", budget).where(F.abs(F.length("left") - F.length("right")) <= F.col("budget"))
-    left, right = word_pairs(F.col("left")), word_pairs(F.col("right"))
-    akin = F.size(F.array_intersect(left, right)) >= 0.4 * F.greatest(F.size(left), F.size(right))
+    sides = F.array(F.struct(word_pairs(F.col("left")).alias("left"), word_pairs(F.col("right")).alias("right")))  # made once for all uses
+    akin = F.exists(sides, lambda x: F.size(F.array_intersect(x.left, x.right)) >= 0.4 * F.greatest(F.size(x.left), F.size(x.right)))
     few = F.expr(f"levenshtein(left, right, least(budget, {FEW_EDITS})) >= 0")
     all_edits = F.expr(f"budget > {FEW_EDITS} and levenshtein(left, right, budget) >= 0")
     return differing(close.where((F.col("budget") <= SHORT_BUDGET) | akin)).where(few | all_edits).select("a", "b")
@@ -124,10 +140,10 @@ def repeated_lines(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """
     folder = folder or run_folder(docs.sparkSession, "line_dedup")
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    lines = write_table(runs(corpus_lines(docs)), f"{folder}/lines")
+    lines = write_table(fingerprints(corpus_lines(docs)), f"{folder}/lines")
     first = F.min(F.struct("doc_id", "text_key", "place")).alias("first")
     forms = write_table(lines.groupBy("line_key").agg(first, F.count("*").alias("n")), f"{folder}/forms")
-    members = lines.select("length", F.col("line_key").alias("id"), F.explode("runs").alias("key")).distinct()
+    members = lines.select("length", F.col("line_key").alias("id"), F.explode("blocks").alias("key")).distinct()
     shared = shared_keys(members, f"{folder}/shared")
     needed = write_table(shared.select(F.col("id").alias("line_key")).distinct()
                          .join(forms, "line_key").select("line_key", "first.*"), f"{folder}/needed")
