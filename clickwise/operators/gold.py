@@ -137,11 +137,12 @@ def category_users_approx(star: DataFrame, rsd: float = 0.01) -> DataFrame:
 def orphan_facts(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One row per (fact, dimension) whose non-null key has no dimension row.
 
-    Each check is a left anti join on one key; null keys pass.
+    Each check is a left anti join on one key; null keys pass. Small
+    dimensions are broadcast, so that the facts stay where they are.
     """
     out = None
     for name, key in DIMENSION_KEYS.items():
-        keys = dims[name].select(key).distinct()
+        keys = bounded_broadcast(dims[name].select(key).distinct())
         broken = (facts.filter(F.col(key).isNotNull())
                   .join(keys, key, "left_anti")
                   .select("record_hash", F.lit(name).alias("dimension"),

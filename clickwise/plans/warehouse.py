@@ -259,10 +259,19 @@ def stored_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(silver_rows(spark, base_dir), f"{run_folder(spark, 'silver')}/silver")
 
 
+def stored_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions of ``rows``, written to a run folder and read back.
+
+    Stored tables are cheap to count, so joins can broadcast those that are
+    small enough instead of shuffling every fact once per dimension.
+    """
+    folder = run_folder(rows.sparkSession, "dimensions")
+    return {name: write_table(dim, f"{folder}/{name}") for name, dim in gold.build_dimensions(rows).items()}
+
+
 def star_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = stored_silver(spark, base_dir)
-    return gold.star_join(gold.fact_events(rows), gold.build_dimensions(rows),
-                          check_broadcast=False)
+    return gold.star_join(gold.fact_events(rows), stored_dimensions(rows))
 
 
 def star_join_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,7 +300,7 @@ def orphan_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     load (rows parsed before the split date)."""
     rows = stored_silver(spark, base_dir)
     earlier = _parsed_before(rows, "event_timestamp", EARLIER_LOAD_BEFORE)
-    return gold.orphan_facts(gold.fact_events(rows), gold.build_dimensions(earlier))
+    return gold.orphan_facts(gold.fact_events(rows), stored_dimensions(earlier))
 
 
 def insert_if_absent_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
