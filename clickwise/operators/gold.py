@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions.events import event_id_from_hash
-from clickwise.operators.silver import first_per_key, nulls_last_key
+from clickwise.operators.silver import first_per_key
 from clickwise.schemas import FACT_COLUMNS
 
 # Dimensions with at most this many rows are broadcast to the fact join.
@@ -34,8 +34,7 @@ def dim_user(silver: DataFrame) -> DataFrame:
 def dim_product(silver: DataFrame) -> DataFrame:
     """Brand, price (DECIMAL(10,2), half up) and tier of each product's first
     row by time (nulls last), then price, then brand."""
-    ts, price, brand = F.col("event_timestamp"), F.col("price"), F.col("brand")
-    first = first_per_key(silver, ["product_id"], nulls_last_key(ts, price, brand),
+    first = first_per_key(silver, ["product_id"], ["event_timestamp", "price", "brand"],
                           ["product_id", "brand", "price", "price_tier"])
     return first.select("product_id", "brand",
                         F.round(F.col("price"), 2).cast("decimal(10,2)").alias("price"),
@@ -44,8 +43,7 @@ def dim_product(silver: DataFrame) -> DataFrame:
 
 def dim_category(silver: DataFrame) -> DataFrame:
     """Code and three levels of each category's first row by time, then code."""
-    order = nulls_last_key(F.col("event_timestamp"), F.col("category_code"))
-    return first_per_key(silver, ["category_id"], order,
+    return first_per_key(silver, ["category_id"], ["event_timestamp", "category_code"],
                          ["category_id", "category_code", "category_l1", "category_l2",
                           "category_l3"])
 
@@ -53,7 +51,7 @@ def dim_category(silver: DataFrame) -> DataFrame:
 def dim_date(silver: DataFrame) -> DataFrame:
     """Hour and day name of each date's earliest event (one hour per date)."""
     rows = silver.filter(F.col("event_date").isNotNull())
-    first = first_per_key(rows, ["event_date"], [F.col("event_timestamp")],
+    first = first_per_key(rows, ["event_date"], ["event_timestamp"],
                           ["event_date", "event_hour", "day_of_week"])
     return first.select("event_date", F.col("event_hour").cast("int"), "day_of_week")
 

@@ -10,10 +10,10 @@ rows without a session skip the join key space entirely.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.functions.events import category_level, price_tier
+from clickwise.functions.events import HASH_COLUMNS, category_level, price_tier, record_hash
 from clickwise.functions.timeparse import day_name, parse_event_time
 
 DEDUPE_ORDER = ["event_type", "price", "category_id", "category_code", "brand",
@@ -28,38 +28,37 @@ SILVER_COLUMNS = ["record_hash", "event_time", "event_type", "product_id", "cate
                   "category_l1", "category_l2", "category_l3", *SESSION_METRICS]
 
 
-def nulls_last_key(*cols: Column) -> list[Column]:
-    """Struct fields that sort ascending with nulls last under ``min``."""
-    key: list[Column] = []
-    for c in cols:
-        key += [c.isNull(), c]
-    return key
-
-
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column],
+def first_per_key(df: DataFrame, keys: list[str], order: list[str],
                   columns: list[str]) -> DataFrame:
-    """One row per ``keys``: the smallest by ``order`` (a struct ``min``).
+    """One row per ``keys``: the smallest by the columns ``order``, ascending
+    with nulls last (a struct ``min``).
 
     ``min`` over a struct is an ordinary aggregate, so Spark combines each
     partition before shuffling; a hot key never gathers its rows in one task.
+    The struct holds each column once, as rows are sorted and shuffled with it.
+    """
+    rest = [c for c in columns if c not in [*keys, *order]]
+    ranked = [part for c in order for part in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
+    best = F.min(F.struct(*ranked, *rest)).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*[c if c in keys else f"_best.{c}" for c in columns])
+
+
+def first_events(bronze: DataFrame) -> DataFrame:
+    """The first row of each event, without its ``record_hash``.
+
+    Rows are grouped by the columns that the hash is made of. These are shorter
+    than the hash, and rows of a product that stay together compress well.
     """
-    payload = [F.col(c).alias(c) for c in columns if c not in keys]
-    best = F.min(F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)],
-                          *payload)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[f"_best.{c}" for c in columns
-                                                      if c not in keys])
+    return first_per_key(bronze, HASH_COLUMNS, DEDUPE_ORDER, DEDUPE_COLUMNS[1:])
 
 
 def dedupe_events(bronze: DataFrame) -> DataFrame:
     """Keep the first row per ``record_hash``.
 
-    Order: parsed event time (unparsable last), then type, price, category
-    id, code, brand and session, ascending with nulls last; text compares
-    by code point.
+    Order: event type, price, category id, code, brand and session, ascending
+    with nulls last; text compares by code point. The time is part of the hash.
     """
-    ts = parse_event_time(F.col("event_time"))
-    order = nulls_last_key(ts, *[F.col(c) for c in DEDUPE_ORDER])
-    return first_per_key(bronze, ["record_hash"], order, DEDUPE_COLUMNS)
+    return first_events(bronze).withColumn("record_hash", record_hash()).select(*DEDUPE_COLUMNS)
 
 
 def add_time_parts(df: DataFrame, source: str = "event_time") -> DataFrame:
@@ -98,7 +97,7 @@ def session_metrics(rows: DataFrame) -> DataFrame:
 
 
 def attach_session_metrics(rows: DataFrame, metrics: DataFrame,
-                           row_key: str = "record_hash") -> DataFrame:
+                           row_key: list[str] = HASH_COLUMNS) -> DataFrame:
     """Left-join session metrics onto rows; null sessions get null metrics.
 
     Rows without a session are keyed by their own unique ``row_key`` with a
@@ -106,7 +105,7 @@ def attach_session_metrics(rows: DataFrame, metrics: DataFrame,
     of landing in the single partition of the null key.
     """
     join_key = F.when(F.col("user_session").isNull(),
-                      F.concat(F.lit("\u0000"), F.col(row_key))).otherwise(F.col("user_session"))
+                      F.concat(F.lit("\u0000"), F.concat_ws("|", *row_key))).otherwise(F.col("user_session"))
     left = rows.withColumn("_session_key", join_key)
     right = metrics.withColumnRenamed("user_session", "_session_key")
     return left.join(right, "_session_key", "left").drop("_session_key")
@@ -114,7 +113,12 @@ def attach_session_metrics(rows: DataFrame, metrics: DataFrame,
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
     """Deduplicated rows with time parts, tier, category levels and the
-    metrics of their session (computed over these rows only)."""
-    deduped = add_time_parts(dedupe_events(bronze))
-    enriched = add_category_levels(add_price_tier(deduped))
-    return attach_session_metrics(enriched, session_metrics(deduped)).select(*SILVER_COLUMNS)
+    metrics of their session (computed over these rows only).
+
+    Columns that follow from others, the hash above all, are added after the
+    join, so that they aren't shuffled.
+    """
+    deduped = first_events(bronze)
+    joined = attach_session_metrics(deduped, session_metrics(add_time_parts(deduped)))
+    enriched = add_category_levels(add_price_tier(add_time_parts(joined)))
+    return enriched.withColumn("record_hash", record_hash()).select(*SILVER_COLUMNS)
