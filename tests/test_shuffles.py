@@ -4,6 +4,7 @@ import re
 
 from clickwise.operators import bronze, silver
 from clickwise.schemas import EVENT_SCHEMA
+from clickwise.sources.tables import write_table
 
 # Made-up events for the test.
 EVENTS = [("2025-11-04 10:00:00 UTC", "view", 1, 5, "a.b", "acme", 5.0, 7, "s1"),
@@ -22,3 +23,12 @@ def test_silver_rows_are_shuffled_without_their_hash(spark):
     moved = shuffled_columns(rows)
     assert moved and not any("record_hash" in columns for columns in moved)
     assert {(r.event_type, r.user_session, r.events_in_session) for r in rows.collect()} == {("cart", "s2", 1), ("purchase", None, None)}
+
+
+def test_stored_tables_halve_hexadecimal_text(spark, scratch):
+    from pyspark.sql import functions as F
+
+    hashes = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("hash")).coalesce(1)
+    write_table(hashes, f"{scratch}/hashes")
+    sizes = spark.read.format("binaryFile").load(f"{scratch}/hashes/*.parquet").agg(F.sum("length")).first()[0]
+    assert sizes < 20_000 * 64 * 0.7
