@@ -234,9 +234,7 @@ def gold_star_load(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     performance views are registered as temporary views.
     """
     out_dir = out_dir or run_folder(spark, "gold")
-    silver_table = write_table(silver_rows(spark, base_dir),
-                               f"{run_folder(spark, 'silver')}/silver")
-    tables = load_star(silver_table, out_dir)
+    tables = load_star(stored_silver(spark, base_dir), out_dir)
     publish_views(tables)
     return tables["fact"]
 
@@ -254,9 +252,12 @@ def stored_silver(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The fact table and all four dimensions derive from silver; reading the
     stored layer five times is far cheaper than recomputing deduplication
-    and session metrics for each of them.
+    and session metrics for each of them. The record hash, the longest column by far,
+    is made again from the stored ones when it is read.
     """
-    return write_table(silver_rows(spark, base_dir), f"{run_folder(spark, 'silver')}/silver")
+    rows = silver_rows(spark, base_dir)
+    stored = write_table(rows.drop("record_hash"), f"{run_folder(spark, 'silver')}/silver")
+    return stored.withColumn("record_hash", record_hash_expr()).select(*rows.columns)
 
 
 def stored_dimensions(rows: DataFrame) -> dict[str, DataFrame]:

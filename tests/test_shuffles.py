@@ -3,6 +3,7 @@
 import re
 
 from clickwise.operators import bronze, silver
+from clickwise.plans import warehouse
 from clickwise.schemas import EVENT_SCHEMA
 from clickwise.sources.tables import write_table
 
@@ -25,6 +26,14 @@ def test_silver_rows_are_shuffled_without_their_hash(spark):
     assert {(r.event_type, r.user_session, r.events_in_session) for r in rows.collect()} == {("cart", "s2", 1), ("purchase", None, None)}
 
 
+def test_stored_silver_has_all_columns_though_the_hash_is_not_in_its_files(spark, scratch):
+    spark.createDataFrame(EVENTS, EVENT_SCHEMA).write.parquet(f"{scratch}/shop_events.parquet")
+    stored, rows = warehouse.stored_silver(spark, scratch), warehouse.silver_rows(spark, scratch)
+    assert stored.columns == rows.columns
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows.collect()))
+    assert "record_hash" not in spark.read.parquet(*stored.inputFiles()).columns
+
+
 def test_stored_tables_halve_hexadecimal_text(spark, scratch):
     from pyspark.sql import functions as F
 
