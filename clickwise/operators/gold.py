@@ -149,14 +149,28 @@ def orphan_facts(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def insert_if_absent(stored: DataFrame | None, new: DataFrame, keys: list[str]) -> DataFrame:
+def insert_if_absent(stored: DataFrame | None, new: DataFrame, keys: list[str],
+                     unique: bool = False) -> DataFrame:
     """Rows of ``new`` whose key is absent from ``stored`` (first per key).
 
     Appending the result to the stored table makes the load idempotent:
-    stored rows win conflicts and a repeated load adds nothing.
+    stored rows win conflicts and a repeated load adds nothing. ``unique``
+    says that no two rows of ``new`` share a key, which saves a shuffle.
     """
     cols = new.columns
-    fresh = new.dropDuplicates(keys) if keys else new
+    fresh = new.dropDuplicates(keys) if keys and not unique else new
     if stored is None:
         return fresh
     return fresh.join(stored.select(*keys), keys, "left_anti").select(*cols)
+
+
+def pack_facts(facts: DataFrame) -> DataFrame:
+    """Facts in the form in which they are shuffled best: without the event id,
+    and the hash as bytes, which take half the room of its text."""
+    return facts.select(F.unhex("record_hash").alias("record_hash"),
+                        *[c for c in FACT_COLUMNS if c not in ("event_id", "record_hash")])
+
+
+def unpack_facts(packed: DataFrame) -> DataFrame:
+    """The facts that ``pack_facts`` made shorter."""
+    return fact_events(packed.withColumn("record_hash", F.lower(F.hex("record_hash"))))

@@ -21,7 +21,7 @@ from clickwise.operators import bronze, gold, quality, silver
 from clickwise.schemas import EVENT_COLUMNS, EVENT_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
 from clickwise.session import run_folder, use_utc
 from clickwise.sources.export import read_events
-from clickwise.sources.tables import read_if_exists, read_table, spread, write_table
+from clickwise.sources.tables import COMPRESSION, read_if_exists, read_table, spread, write_table
 
 RAW_TABLE = "shop_events"
 # Stand-in split date for partial loads: rows parsed before it form the
@@ -213,11 +213,12 @@ def load_star(silver_table: DataFrame, out_dir: str) -> dict[str, DataFrame]:
         tables[name] = spark.read.parquet(path)
     path = f"{out_dir}/fact_events"
     facts = gold.fact_events(silver_table)
-    stored = read_if_exists(spark, path)
-    fresh = gold.insert_if_absent(stored_facts_for(stored, facts), facts, ["record_hash"])
+    stored = stored_facts_for(read_if_exists(spark, path), facts)
+    fresh = gold.insert_if_absent(stored and gold.pack_facts(stored), gold.pack_facts(facts), ["record_hash"], unique=True)
     # Rebalance by date: adaptive execution splits a large date over several
     # tasks and merges small ones, so each date gets few, well-sized files.
-    fresh.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
+    (gold.unpack_facts(fresh.hint("rebalance", "event_date")).write.mode("append")
+     .option("compression", COMPRESSION).partitionBy("event_date").parquet(path))
     tables["fact"] = read_facts(spark, path)
     return tables
 

@@ -2,7 +2,7 @@
 
 import re
 
-from clickwise.operators import bronze, silver
+from clickwise.operators import bronze, gold, silver
 from clickwise.plans import warehouse
 from clickwise.schemas import EVENT_SCHEMA
 from clickwise.sources.tables import write_table
@@ -34,6 +34,15 @@ def test_stored_silver_has_all_columns_though_the_hash_is_not_in_its_files(spark
     assert "record_hash" not in spark.read.parquet(*stored.inputFiles()).columns
 
 
+def test_facts_survive_packing_and_are_loaded_without_a_shuffle(spark):
+    facts = gold.fact_events(silver.silver_rows(bronze.bronze_rows(spark.createDataFrame(EVENTS, EVENT_SCHEMA))))
+    packed = gold.pack_facts(facts)
+    assert sorted(map(str, gold.unpack_facts(packed).collect())) == sorted(map(str, facts.collect()))
+    fresh = gold.insert_if_absent(None, packed, ["record_hash"], unique=True)
+    assert len(shuffled_columns(fresh)) == len(shuffled_columns(packed))
+    assert gold.insert_if_absent(packed, packed, ["record_hash"], unique=True).count() == 0
+
+
 def test_stored_tables_halve_hexadecimal_text(spark, scratch):
     from pyspark.sql import functions as F
 
