@@ -20,3 +20,16 @@ def test_lines_with_an_added_word_share_blocks_at_any_length(spark):
     lines = fingerprints(spark.createDataFrame(rows, "doc_id long, text_key long, place int, plain string"))
     blocks = {(r.doc_id, r.place): set(r.blocks) for r in lines.collect()}
     assert all(blocks[n, 0] & blocks[n, 1] for n in range(8, 45))
+
+
+def test_few_pairs_are_compared_in_a_large_group_of_alike_items(spark, scratch):
+    members = spark.range(2000).select(F.lit(7).cast("long").alias("key"), "id")
+    compared = []
+
+    def alike(pairs):
+        compared.append(pairs.count())
+        return pairs.where("pmod(xxhash64(a, b), 10) < 4")  # two in five, wherever they are
+
+    found = classes_of(shared_keys(members, f"{scratch}/shared"), alike, F.lit(True), scratch).collect()
+    assert {r.root for r in found} == {0} and len(found) == 1999
+    assert sum(compared) < 20 * 2000
