@@ -230,3 +230,12 @@ def test_pipeline_drops_copies_and_returns_tokens(spark):
     docs = corpus_pipeline.run(spark, base)
     assert 0 < docs.count() <= spark.read.parquet(f"{base}/documents.parquet").count()
     assert docs.where(F.size("token_ids") != F.col("n_tokens")).count() == 0
+
+
+def test_tokens_are_stored_before_they_are_decoded(spark):
+    import corpus_pipeline
+
+    encoded = corpus_pipeline.encoding(spark, spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string"), "")
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # a task runs either the encoder or the decoder
+    assert {r.doc_id: r.n_tokens for r in encoded.collect()}[2] == 0
