@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from clickwise.llm.groups import classes_of, shared_keys
+from clickwise.llm.groups import agreeing, classes_of, shared_keys
 from clickwise.llm.line_dedup import fingerprints
 
 
@@ -33,3 +33,23 @@ def test_few_pairs_are_compared_in_a_large_group_of_alike_items(spark, scratch):
     found = classes_of(shared_keys(members, f"{scratch}/shared"), alike, F.lit(True), scratch).collect()
     assert {r.root for r in found} == {0} and len(found) == 1999
     assert sum(compared) < 20 * 2000
+
+
+def test_alike_items_are_compared_once_each(spark, scratch):
+    members = spark.range(1000).select(F.explode(F.expr("array(7L, 8L)")).alias("key"), "id")
+    compared = []
+
+    def alike(pairs):
+        compared.append(pairs.count())
+        return pairs
+
+    found = classes_of(shared_keys(members, f"{scratch}/shared"), alike, F.lit(True), scratch).collect()
+    assert {r.root for r in found} == {0} and compared == [999]
+
+
+def test_agreeing_counts_equal_bytes(spark):
+    one = [0, 1, 0x7F, 0x80, 0xFF, 0x81, 0, 0x80]
+    rows = [(one, [b ^ c if k in at else b for k, b in enumerate(one)], 8 - len(at)) for c in (1, 0x7F, 0x80, 0xFF) for at in ([], [7], [0, 7], [1, 2, 3], range(8))]
+    number = lambda row: [int.from_bytes(bytes(row), "little", signed=True)]
+    prints = spark.createDataFrame([(number(a), number(b), n) for a, b, n in rows], "one array<long>, other array<long>, n int")
+    assert prints.where(agreeing("one", "other", 1) != F.col("n")).count() == 0
